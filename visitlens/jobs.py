@@ -16,17 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators import actions as act
+from visitlens.operators import activity, approx, page_flow
 from visitlens.operators import counters as cnt
+from visitlens.operators import diagnostics as diag
 from visitlens.operators import filters as flt
 from visitlens.operators import sessions as ses
 from visitlens.operators.criteria import criteria_for_task, decode_task_params
 from visitlens.operators.enrich import enrich_sessions as _enrich
+from visitlens.operators.enrich import unmatched_sessions as unmatched
 from visitlens.plans import report as rep
+from visitlens.plans import tables as tbl
+from visitlens.runtime import work_dir
+from visitlens.sources import feed, sinks
 from visitlens.sources.tables import scan_actions as _scan_actions
-from visitlens.sources.tables import scan_tasks, scan_users as _scan_users
+from visitlens.sources.tables import scan_feed, scan_tasks
+from visitlens.sources.tables import scan_users as _scan_users
 
 # Default parameters of the runnable jobs.
 DEFAULT_TASK_ID = 1001
+DEFAULT_PAGE_TASK_ID = 1190
 DEFAULT_DATE_RANGE = (dt.date(2026, 3, 1), dt.date(2026, 3, 7))
 DEFAULT_TIME_WINDOW = (dt.datetime(2026, 3, 10, 8, 0, 0), dt.datetime(2026, 3, 12, 20, 0, 0))
 DEFAULT_AGE_RANGE = (18, 29)
@@ -221,3 +229,156 @@ def session_report_by_day(spark: SparkSession, base: str) -> DataFrame:
 def session_report_by_sex(spark: SparkSession, base: str) -> DataFrame:
     """Report ratios per exact sex value over all profiled sessions."""
     return rep.session_report_by(enriched_of(spark, base), "sex")
+
+
+# --- audits and activity --------------------------------------------------------------------
+
+
+def action_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the log failing each of the seven data-quality checks."""
+    return diag.action_quality_report(actions_of(spark, base), users_of(spark, base))
+
+
+def unmatched_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions the profile join drops, with the reason."""
+    return unmatched(sessions_of(spark, base), users_of(spark, base))
+
+
+def multi_user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return diag.multi_user_sessions(actions_of(spark, base))
+
+
+def duplicate_user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return diag.duplicate_user_profiles(users_of(spark, base))
+
+
+def cross_day_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return diag.cross_day_sessions(actions_of(spark, base))
+
+
+def user_session_summary(spark: SparkSession, base: str) -> DataFrame:
+    return diag.user_session_summary(sessions_of(spark, base))
+
+
+def city_session_stats(spark: SparkSession, base: str) -> DataFrame:
+    return diag.city_session_stats(enriched_of(spark, base))
+
+
+def hourly_action_counts(spark: SparkSession, base: str) -> DataFrame:
+    return activity.hourly_action_counts(actions_of(spark, base))
+
+
+def category_action_counts(spark: SparkSession, base: str) -> DataFrame:
+    return activity.category_action_counts(actions_of(spark, base))
+
+
+def category_top10(spark: SparkSession, base: str) -> DataFrame:
+    return activity.category_top10(activity.category_action_counts(actions_of(spark, base)))
+
+
+def sessions_per_category(spark: SparkSession, base: str) -> DataFrame:
+    return activity.sessions_per_category(actions_of(spark, base))
+
+
+def top_search_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten keywords searched in the most sessions."""
+    return activity.top_search_keywords(actions_of(spark, base), DEFAULT_TOP_K)
+
+
+def approx_daily_users(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_daily_users(actions_of(spark, base))
+
+
+def approx_visit_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_visit_length_quantiles(actions_of(spark, base))
+
+
+def approx_top_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Keywords in at least 1% of all searches, with estimated counts."""
+    return approx.approx_top_keywords(actions_of(spark, base))
+
+
+def page_flow_report(spark: SparkSession, base: str, task_id: int = DEFAULT_PAGE_TASK_ID) -> DataFrame:
+    """Conversion of each consecutive page pair of page task 1190's target flow."""
+    c = criteria_for_task(tasks_of(spark, base), task_id)
+    return page_flow.page_flow_report(actions_of(spark, base), c, task_id)
+
+
+# --- writers and maintained tables ------------------------------------------------------------
+
+
+def session_report(spark: SparkSession, base: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Compute task 1001's report (by default), append it to a fresh report table in the
+    shared work folder, and return the appended row read back."""
+    path = work_dir(spark, "session-report")
+    sinks.append_report(session_report_row(spark, base, task_id), path)
+    return sinks.read_report(spark, path)
+
+
+def report_sink(spark: SparkSession, base: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+    """Append task 1001's report twice to a fresh report table; return the table (two rows)."""
+    path = work_dir(spark, "report-sink")
+    report = session_report_row(spark, base, task_id)
+    sinks.append_report(report, path)
+    sinks.append_report(report, path)
+    return sinks.read_report(spark, path)
+
+
+def materialize_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the whole log's session table partitioned by start day; return it read back."""
+    path = work_dir(spark, "sessions")
+    tbl.materialize_sessions(actions_of(spark, base), path)
+    return tbl.read_sessions(spark, path)
+
+
+def daily_action_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load days 2026-03-01, 03-02, 03-01 (a reload) and 03-15 into a date-partitioned table;
+    return the table read back."""
+    path = work_dir(spark, "daily-actions")
+    days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 1), dt.date(2026, 3, 15)]
+    tbl.load_action_days(actions_of(spark, base), path, days)
+    return tbl.read_action_days(spark, path)
+
+
+def session_table_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge landing days 2026-03-01, 03-02, 03-02 (again) and 03-03 into a session table;
+    return the table read back."""
+    path = work_dir(spark, "session-table")
+    days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    tbl.upsert_session_days(spark, actions_of(spark, base), path, days)
+    return tbl.read_session_table(spark, path)
+
+
+def session_report_resume(spark: SparkSession, base: str) -> DataFrame:
+    """Report all valid session tasks into a fresh table, stopping after the first batch and
+    resuming; return the table read back (one row per task)."""
+    path = work_dir(spark, "report-resume")
+    actions, users, tasks = actions_of(spark, base), users_of(spark, base), tasks_of(spark, base)
+    tbl.report_tasks_resumable(spark, actions, users, tasks, path, batch_size=8, max_batches=1)
+    tbl.report_tasks_resumable(spark, actions, users, tasks, path, batch_size=8)
+    return tbl.read_resumable_reports(spark, path)
+
+
+def user_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the profile table into an empty one-row-per-user table, then merge the profiles
+    of users whose age is known again as a newer version; return the table read back."""
+    path = work_dir(spark, "profiles")
+    users = users_of(spark, base)
+    tbl.upsert_profiles(spark, users, path, version=1)
+    tbl.upsert_profiles(spark, users.where(F.col("age").isNotNull()), path, version=2)
+    return tbl.read_profiles(spark, path)
+
+
+def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected feed messages with their first failing reason."""
+    return feed.feed_rejects(scan_feed(spark, table(base, "action_feed")))
+
+
+def action_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the whole feed: quarantine rejects, drop resent copies, append the actions to
+    a fresh action table; return the table read back."""
+    root = work_dir(spark, "feed-ingest")
+    messages = scan_feed(spark, table(base, "action_feed"))
+    feed.feed_rejects(messages).write.mode("append").parquet(f"{root}/quarantine")
+    feed.accepted_actions(messages).write.mode("append").parquet(f"{root}/actions")
+    return spark.read.parquet(f"{root}/actions")
