@@ -14,30 +14,20 @@ from pyspark.sql import functions as F
 
 from visitlens.schemas import ACTION_TIME_FORMAT, DATE_FORMAT
 
-# yyyy-MM-dd H:mm:ss with a one- or two-digit hour and nothing before or after it.
-_ACTION_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):([0-5]\d):([0-5]\d)$"
-_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def try_parse_action_time(c: Column | str) -> Column:
-    """The action time as `TIMESTAMP_NTZ`, or null when it is null or not a real time."""
+    """The action time as `TIMESTAMP_NTZ`, or null when it is null or not a real time.
+
+    `try_to_timestamp` only decides validity (same pattern, same strict resolver); the value
+    itself is parsed zone-free, so no daylight-saving rule can shift it.
+    """
     c = _col(c)
-    parts = [F.regexp_extract(c, _ACTION_TIME_PATTERN, i) for i in range(1, 7)]
-    return F.when(
-        c.rlike(_ACTION_TIME_PATTERN),
-        F.try_make_timestamp_ntz(
-            parts[0].cast("int"),
-            parts[1].cast("int"),
-            parts[2].cast("int"),
-            parts[3].cast("int"),
-            parts[4].cast("int"),
-            parts[5].cast("int"),
-        ),
-    )
+    fmt = F.lit(ACTION_TIME_FORMAT)
+    return F.when(F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
 
 
 def parse_action_time(c: Column | str, what: str = "action_time") -> Column:
@@ -53,12 +43,7 @@ def parse_action_time(c: Column | str, what: str = "action_time") -> Column:
 
 def date_or_null(c: Column | str) -> Column:
     """A `yyyy-MM-dd` text as a date, or null when it is null or not a real date."""
-    c = _col(c)
-    parts = [F.regexp_extract(c, _DATE_PATTERN, i).cast("int") for i in range(1, 4)]
-    return F.when(
-        c.rlike(_DATE_PATTERN),
-        F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], F.lit(0), F.lit(0), F.lit(0)),
-    ).cast("date")
+    return F.try_to_date(_col(c), DATE_FORMAT)
 
 
 def parse_date(c: Column | str, what: str = "date") -> Column:

@@ -19,41 +19,46 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.criteria import Criteria
 
-_TRUE = F.lit(True)
-_FALSE = F.lit(False)
+
+def _true() -> Column:
+    return F.lit(True)
+
+
+def _false() -> Column:
+    return F.lit(False)
 
 
 def age_predicate(start_age: int | None, end_age: int | None) -> Column:
     """Inclusive age range; off unless both bounds are set. A null age never passes."""
     if start_age is None or end_age is None:
-        return _TRUE
+        return _true()
     return F.col("age").between(F.lit(int(start_age)), F.lit(int(end_age)))
 
 
 def value_in_predicate(column: str, values: Sequence[str] | None) -> Column:
     """Exact membership of a text column in `values`; None is off, empty passes nothing."""
     if values is None:
-        return _TRUE
+        return _true()
     values = list(values)
     if not values:
-        return _FALSE
+        return _false()
     return F.col(column).isin(values)
 
 
 def sex_predicate(value: str | None) -> Column:
     """Exact equality with one value, never split on commas; off when null or empty."""
     if value is None or value == "":
-        return _TRUE
+        return _true()
     return F.col("sex") == F.lit(value)
 
 
 def keywords_predicate(values: Sequence[str] | None) -> Column:
     """The session searched any of `values` (whole exact values)."""
     if values is None:
-        return _TRUE
+        return _true()
     values = list(values)
     if not values:
-        return _FALSE
+        return _false()
     return F.arrays_overlap(
         F.col("search_keywords"), F.array(*[F.lit(v) for v in values]).cast("array<string>")
     )
@@ -62,17 +67,17 @@ def keywords_predicate(values: Sequence[str] | None) -> Column:
 def categories_predicate(values: Sequence[int] | None) -> Column:
     """The session clicked any of the category ids in `values` (compared as integers)."""
     if values is None:
-        return _TRUE
+        return _true()
     values = [int(v) for v in values]
     if not values:
-        return _FALSE
+        return _false()
     return F.arrays_overlap(
         F.col("click_category_ids"), F.array(*[F.lit(v) for v in values]).cast("array<bigint>")
     )
 
 
 def _keep(df: DataFrame, pred: Column) -> DataFrame:
-    return df.where(F.coalesce(pred, _FALSE))
+    return df.where(F.coalesce(pred, _false()))
 
 
 def filter_age(sessions: DataFrame, start_age: int | None, end_age: int | None) -> DataFrame:
