@@ -49,7 +49,7 @@ def date_or_null(c: Column | str) -> Column:
 def parse_date(c: Column | str, what: str = "date") -> Column:
     """A `yyyy-MM-dd` text as a date; null stays null, a non-null unreadable value fails."""
     c = _col(c)
-    parsed = F.to_date(c, F.lit(DATE_FORMAT))
+    parsed = F.to_date(c, DATE_FORMAT)
     return F.when(c.isNull(), F.lit(None).cast("date")).when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c))
     )
