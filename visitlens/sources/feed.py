@@ -39,7 +39,8 @@ def classify(feed: DataFrame) -> DataFrame:
     v = F.try_parse_json("payload")
     parsed = feed.withColumn("v", v)
     v = F.col("v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # A JSON text is an object exactly when its first non-blank character is a brace.
+    is_object = F.col("payload").rlike(r"^\s*\{")
     time_text = F.when(
         _json_type(v, "action_time") == F.lit("STRING"),
         F.try_variant_get(v, "$.action_time", "string"),
