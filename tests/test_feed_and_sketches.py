@@ -142,7 +142,9 @@ def test_report_plan_pushes_the_date_and_stays_on_the_jvm(spark, data_dir):
 
 def test_all_tasks_plan_scans_the_log_once(spark, data_dir):
     base = str(data_dir / "sf0.01")
-    df = jobs.session_report_all_tasks(spark, base)
+    df = rep.session_reports_all_tasks(
+        spark, jobs.actions_of(spark, base), jobs.users_of(spark, base), jobs.tasks_of(spark, base)
+    )
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert sum("user_visit_action.parquet" in line for line in scans) == 1

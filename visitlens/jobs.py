@@ -213,10 +213,18 @@ def session_report_row(spark: SparkSession, base: str, task_id: int = DEFAULT_TA
 
 
 def session_report_all_tasks(spark: SparkSession, base: str) -> DataFrame:
-    """Report rows for every valid session task, in one pass over the log."""
-    return rep.session_reports_all_tasks(
-        spark, actions_of(spark, base), users_of(spark, base), tasks_of(spark, base)
-    )
+    """Report rows for every valid session task, in one pass over the log.
+
+    The rows are appended to a fresh report table and the invalid session tasks are listed
+    in a side table of rejected tasks, both in the shared work folder; the appended report
+    rows are returned, read back.
+    """
+    root = work_dir(spark, "all-tasks")
+    tasks = tasks_of(spark, base)
+    rep.rejected_session_tasks(tasks).write.mode("append").parquet(f"{root}/rejected_tasks")
+    reports = rep.session_reports_all_tasks(spark, actions_of(spark, base), users_of(spark, base), tasks)
+    sinks.append_report(reports, f"{root}/reports")
+    return sinks.read_report(spark, f"{root}/reports")
 
 
 def session_report_by_day(spark: SparkSession, base: str) -> DataFrame:
