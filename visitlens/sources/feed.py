@@ -34,31 +34,41 @@ def _json_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(_field(v, key))
 
 
-def classify(feed: DataFrame) -> DataFrame:
-    """Adds `v` (the parsed payload) and `reason` (null for an accepted message)."""
-    v = F.try_parse_json("payload")
-    parsed = feed.withColumn("v", v)
-    v = F.col("v")
+def _reason_of(payload: Column, v: Column) -> Column:
+    """The first failing check of a message given its text and parsed payload, or null."""
     # A JSON text is an object exactly when its first non-blank character is a brace.
-    is_object = F.col("payload").rlike(r"^\s*\{")
+    is_object = payload.rlike(r"^\s*\{")
     time_text = F.when(
         _json_type(v, "action_time") == F.lit("STRING"),
         F.try_variant_get(v, "$.action_time", "string"),
     )
     type_ok = F.lit(True)
     for f in ACTION_SCHEMA.fields:
-        t = _json_type(v, f.name)
         wanted = "BIGINT" if f.name in ID_KEYS else "STRING"
-        # Absent keys and JSON nulls give null values and are not type errors.
-        ok = t.isNull() | (t == F.lit("VOID")) | (t == F.lit(wanted))
-        type_ok = type_ok & ok
-    reason = (
-        F.when(F.col("payload").isNull(), F.lit("null_payload"))
+        # Absent keys (null type) and JSON nulls (VOID) give null values, not type errors.
+        type_ok = type_ok & F.coalesce(
+            _json_type(v, f.name).isin("VOID", wanted), F.lit(True)
+        )
+    return (
+        F.when(payload.isNull(), F.lit("null_payload"))
         .when(v.isNull() | ~is_object, F.lit("not_object"))
         .when(try_parse_action_time(time_text).isNull(), F.lit("bad_time"))
         .when(~type_ok, F.lit("bad_type"))
     )
-    return parsed.withColumn("reason", reason)
+
+
+def classify(feed: DataFrame) -> DataFrame:
+    """Adds `reason` (null for an accepted message).
+
+    The payload is parsed once per message and bound as a lambda variable, so the parse is
+    not repeated for each of the checks that read it, even after the optimizer copies the
+    reason into a pushed-down filter.
+    """
+    payload = F.col("payload")
+    reason = F.transform(
+        F.array(F.try_parse_json(payload)), lambda v: _reason_of(payload, v)
+    )[0]
+    return feed.withColumn("reason", reason)
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def start_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        judged = classify(batch).drop("v")
+        judged = classify(batch)
         rejects = judged.where(F.col("reason").isNotNull()).select(
             "feed_offset", "feed_partition", "reason", "payload", F.lit(batch_id).alias("batch_id")
         )
