@@ -23,6 +23,9 @@ partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,22 +152,16 @@ def _task_matches(t: Column) -> Column:
 
 
 def _literal_array(rows: list[dict], struct_type: T.StructType) -> Column:
-    """A literal array of structs (small, driver-known control data) for use in a plan."""
-
-    def lit_value(value, dtype):
-        if value is None:
-            return F.lit(None).cast(dtype)
-        if isinstance(dtype, T.ArrayType):
-            if not value:
-                return F.array().cast(dtype)
-            return F.array(*[F.lit(v) for v in value]).cast(dtype)
-        return F.lit(value).cast(dtype)
-
-    structs = [
-        F.struct(*[lit_value(r[f.name], f.dataType).alias(f.name) for f in struct_type.fields])
-        for r in rows
-    ]
-    return F.array(*structs).cast(T.ArrayType(struct_type))
+    """A literal array of structs (small, driver-known control data) for use in a plan.
+
+    The rows travel as one JSON text that the optimizer decodes once (constant folding), so
+    the plan holds a plain literal; dates are written as ISO `yyyy-MM-dd` text.
+    """
+    text = json.dumps(
+        [{f.name: r[f.name] for f in struct_type.fields} for r in rows],
+        default=lambda v: v.isoformat() if isinstance(v, dt.date) else str(v),
+    )
+    return F.from_json(F.lit(text), T.ArrayType(struct_type))
 
 
 def decode_session_tasks(tasks: DataFrame) -> DataFrame:
