@@ -284,6 +284,13 @@ def category_top10(spark: SparkSession, base: str) -> DataFrame:
     return activity.category_top10(activity.category_action_counts(actions_of(spark, base)))
 
 
+def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The ten sessions with the most clicks in each of the ten top-ranked categories."""
+    actions = actions_of(spark, base)
+    top = activity.category_top10(activity.category_action_counts(actions))
+    return activity.top_sessions_per_category(actions, top, 10)
+
+
 def sessions_per_category(spark: SparkSession, base: str) -> DataFrame:
     return activity.sessions_per_category(actions_of(spark, base))
 

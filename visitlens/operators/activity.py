@@ -105,6 +105,48 @@ def category_top10(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def top_sessions_per_category(
+    actions: DataFrame, categories: DataFrame, k: int = 10
+) -> DataFrame:
+    """The `k` sessions with the most clicks on each category of a ranked category frame.
+
+    `categories` holds `rank` and `categoryid`, at most a handful of rows (the output of
+    `category_top10`, bounded by its limit), so it is broadcast. Clicks are counted per
+    (category, session) with map-side partial aggregation; the per-category `row_number`
+    filter is planned as a group limit that keeps at most `k` rows per category in every
+    task before the exchange, so a hot category never sends all its sessions to one task.
+    Ties go to the smaller session id; the unlabelled (null-id) group is one session, last
+    among equals.
+    """
+    if k <= 0:
+        raise ValueError("k must be positive")
+    top = F.broadcast(
+        categories.select("categoryid", F.col("rank").alias("category_rank"))
+    )
+    clicks = actions.where(F.col("click_category_id").isNotNull()).select(
+        F.col("click_category_id").alias("categoryid"), "session_id"
+    )
+    per_session = (
+        clicks.join(top, "categoryid", "inner")
+        .groupBy("category_rank", "categoryid", "session_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    w = Window.partitionBy("categoryid").orderBy(
+        F.col("clicks").desc(), F.col("session_id").asc_nulls_last()
+    )
+    return (
+        per_session.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select(
+            F.col("category_rank").cast("int"),
+            "categoryid",
+            F.col("rank").cast("int"),
+            "session_id",
+            F.col("clicks").cast("long"),
+        )
+    )
+
+
 def sessions_per_category(actions: DataFrame) -> DataFrame:
     """Number of sessions (the null-id group counts as one) that clicked each category."""
     pairs = (
