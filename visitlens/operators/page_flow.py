@@ -31,6 +31,7 @@ from visitlens.functions.timeparse import parse_action_time
 from visitlens.operators.actions import filter_date_range
 from visitlens.operators.criteria import Criteria
 
+
 def page_transitions(actions: DataFrame) -> DataFrame:
     """Every consecutive page pair of every session as weighted rows.
 
