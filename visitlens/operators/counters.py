@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.buckets import bucket_counters, in_range
 from visitlens.functions.ratios import half_up_ratio
+from visitlens.runtime import application_memo
 from visitlens.schemas import (
     RATIO_COLUMNS,
     STEP_COUNTER_COLUMNS,
@@ -27,7 +28,10 @@ def session_counters(
 ) -> DataFrame:
     """Session count and the 15 bucket counts, globally or per `keys` group; with `where`,
     only rows meeting it are counted (groups still appear, with zeros)."""
-    counters = bucket_counters(where=where)
+    if where is None:
+        counters = application_memo("bucket_counters", bucket_counters)
+    else:
+        counters = bucket_counters(where=where)
     if keys:
         return sessions.groupBy(*keys).agg(*counters)
     return sessions.agg(*counters)
@@ -35,7 +39,8 @@ def session_counters(
 
 def ratio_columns(total: Column | None = None) -> list[Column]:
     """The 15 report ratios from counter columns: bucket / session_count, half-up, 2 places."""
-    total = F.col("session_count") if total is None else total
+    if total is None:
+        return application_memo("ratio_columns", lambda: ratio_columns(F.col("session_count")))
     return [
         half_up_ratio(F.col(c), total).alias(f"{c}_ratio")
         for c in VISIT_COUNTER_COLUMNS + STEP_COUNTER_COLUMNS

@@ -13,9 +13,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings for large inputs. Shuffle partitions are a starting point that AQE coalesces;
 # skewed join partitions (a hot user or session) are split at run time.
 SCALE_SETTINGS = {
@@ -72,3 +76,22 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     base = base.rstrip("/")
     return f"{base}/visitlens-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+
+_MEMO: dict[tuple, object] = {}
+
+
+def application_memo(name: str, build: Callable[[], T]) -> T:
+    """`build()` once per running Spark application, for values such as lists of unresolved
+    column expressions that every DataFrame of the application can share. Without an
+    active session the value is built afresh."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return build()
+    sc = spark.sparkContext
+    key = (name, sc.applicationId, sc.startTime)
+    if key not in _MEMO:
+        for stale in [k for k in _MEMO if k[0] == name]:
+            del _MEMO[stale]
+        _MEMO[key] = build()
+    return _MEMO[key]
