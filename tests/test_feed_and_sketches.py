@@ -148,3 +148,26 @@ def test_all_tasks_plan_scans_the_log_once(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert sum("user_visit_action.parquet" in line for line in scans) == 1
+
+
+def executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_feed_payload_parsed_once_per_plan_node(spark, data_dir):
+    plan = executed_plan(jobs.feed_rejects(spark, str(data_dir / "sf0.01")))
+    # The reason is copied into the pushed-down filter; the payload must still be parsed
+    # once per node, not once per check that reads it.
+    assert "parseJson(" in plan
+    assert all(line.count("parseJson(") <= 1 for line in plan.splitlines())
+
+
+def test_top_sessions_limit_each_category_before_the_exchange(spark, data_dir):
+    plan = executed_plan(jobs.category_top_sessions(spark, str(data_dir / "sf0.01")))
+    lines = [line.strip().lstrip("+- :").strip() for line in plan.splitlines()]
+    limits = [i for i, line in enumerate(lines) if line.startswith("WindowGroupLimit")]
+    exchanges = [i for i, line in enumerate(lines) if line.startswith("Exchange hashpartitioning(categoryid")]
+    assert len(limits) == 2 and "Partial" in lines[limits[1]] and "Final" in lines[limits[0]]
+    # Final limit, then the exchange by category, then the partial limit below it.
+    assert limits[0] < exchanges[0] < limits[1]
+    assert any(line.startswith("BroadcastExchange") for line in lines)
