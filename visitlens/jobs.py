@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators import actions as act
-from visitlens.operators import activity, approx, page_flow
+from visitlens.operators import activity, approx, page_flow, sampling
 from visitlens.operators import counters as cnt
 from visitlens.operators import diagnostics as diag
 from visitlens.operators import filters as flt
@@ -291,6 +291,11 @@ def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
     return activity.top_sessions_per_category(actions, top, 10)
 
 
+def session_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A 100-session sample of the whole log, spread over start hours by their share."""
+    return sampling.hourly_session_sample(sessions_of(spark, base), 100, seed=0)
+
+
 def sessions_per_category(spark: SparkSession, base: str) -> DataFrame:
     return activity.sessions_per_category(actions_of(spark, base))
 
