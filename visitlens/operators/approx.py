@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.operators.sessions import session_rollup
+from visitlens.runtime import ensure_checkpoint_dir
 
 
 def approx_daily_users(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -91,8 +92,14 @@ def approx_top_keywords(
     summaries = searches.mapInPandas(
         _misra_gries(capacity), "keyword string, estimate long, searches long"
     )
-    merged = summaries.groupBy("keyword").agg(
-        F.sum("estimate").alias("estimate"), F.sum("searches").alias("searches")
+    # The merged summary (at most `capacity` rows per task) is checkpointed in the shared
+    # checkpoint folder: the total below is a scalar subquery over it, and without the
+    # checkpoint both it and the final filter would scan the log and run the summaries.
+    ensure_checkpoint_dir(actions.sparkSession)
+    merged = (
+        summaries.groupBy("keyword")
+        .agg(F.sum("estimate").alias("estimate"), F.sum("searches").alias("searches"))
+        .checkpoint()
     )
     total = merged.where(F.col("keyword").isNull()).agg(F.sum("searches")).scalar()
     return merged.where(
