@@ -121,14 +121,17 @@ def session_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-empty search keywords of every session."""
     return ses.session_keywords(actions_of(spark, base))
 
 
 def session_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct clicked category ids of every session."""
     return ses.session_categories(actions_of(spark, base))
 
 
 def session_duration(spark: SparkSession, base: str) -> DataFrame:
+    """Start time and length in seconds of every session."""
     return ses.session_duration(actions_of(spark, base))
 
 
@@ -253,34 +256,42 @@ def unmatched_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multi_user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions whose rows carry two or more user ids."""
     return diag.multi_user_sessions(actions_of(spark, base))
 
 
 def duplicate_user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """User ids stored in two or more profile rows."""
     return diag.duplicate_user_profiles(users_of(spark, base))
 
 
 def cross_day_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions whose rows land on two or more dates."""
     return diag.cross_day_sessions(actions_of(spark, base))
 
 
 def user_session_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: sessions, actions, total duration, first and last start."""
     return diag.user_session_summary(sessions_of(spark, base))
 
 
 def city_session_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per city: profiled sessions, total duration and actions, 0-second sessions."""
     return diag.city_session_stats(enriched_of(spark, base))
 
 
 def hourly_action_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Actions, distinct sessions and distinct users per clock hour."""
     return activity.hourly_action_counts(actions_of(spark, base))
 
 
 def category_action_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks, orders and payments per product category."""
     return activity.category_action_counts(actions_of(spark, base))
 
 
 def category_top10(spark: SparkSession, base: str) -> DataFrame:
+    """The ten categories with the most clicks, then orders, then payments."""
     return activity.category_top10(activity.category_action_counts(actions_of(spark, base)))
 
 
@@ -297,6 +308,7 @@ def session_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sessions_per_category(spark: SparkSession, base: str) -> DataFrame:
+    """Number of sessions that clicked each category."""
     return activity.sessions_per_category(actions_of(spark, base))
 
 
@@ -306,10 +318,12 @@ def top_search_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_users(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per landing day (HyperLogLog++)."""
     return approx.approx_daily_users(actions_of(spark, base))
 
 
 def approx_visit_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median, p90 and p99 session length per start day."""
     return approx.approx_visit_length_quantiles(actions_of(spark, base))
 
 
