@@ -19,6 +19,7 @@ checkpoint folder, so a stopped query restarts where it left off.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,28 +70,38 @@ def start_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        judged = classify(batch)
-        rejects = judged.where(F.col("reason").isNotNull()).select(
-            "feed_offset", "feed_partition", "reason", "payload", F.lit(batch_id).alias("batch_id")
-        )
-        overwrite_partitions(rejects, quarantine_path, ["batch_id"])
-
-        accepted = judged.where(F.col("reason").isNull())
-        kept = accepted.groupBy("payload").agg(F.min("feed_offset").alias("feed_offset"))
-        kept = kept.withColumn("payload_hash", F.sha2("payload", 256))
-        if path_exists(spark, table_path):
-            earlier = (
-                spark.read.parquet(table_path)
-                .where(F.col("batch_id") < F.lit(batch_id))
-                .select("payload_hash")
+        # Both outputs read the judged batch; keep it (memory, then disk) so the source is
+        # read and the payloads parsed once. A lost executor recomputes its part from the
+        # batch's source offsets.
+        judged = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejects = judged.where(F.col("reason").isNotNull()).select(
+                "feed_offset",
+                "feed_partition",
+                "reason",
+                "payload",
+                F.lit(batch_id).alias("batch_id"),
             )
-            kept = kept.join(earlier, "payload_hash", "left_anti")
-        rows = action_rows_from_payload(kept).select(
-            *FEED_ROW_COLUMNS, "payload_hash", F.lit(batch_id).alias("batch_id")
-        )
-        # The batch reads earlier partitions of the table it writes; a reliable checkpoint
-        # cuts that lineage before the overwrite.
-        overwrite_partitions(rows.checkpoint(eager=True), table_path, ["batch_id"])
+            overwrite_partitions(rejects, quarantine_path, ["batch_id"])
+
+            accepted = judged.where(F.col("reason").isNull())
+            kept = accepted.groupBy("payload").agg(F.min("feed_offset").alias("feed_offset"))
+            kept = kept.withColumn("payload_hash", F.sha2("payload", 256))
+            if path_exists(spark, table_path):
+                earlier = (
+                    spark.read.parquet(table_path)
+                    .where(F.col("batch_id") < F.lit(batch_id))
+                    .select("payload_hash")
+                )
+                kept = kept.join(earlier, "payload_hash", "left_anti")
+            rows = action_rows_from_payload(kept).select(
+                *FEED_ROW_COLUMNS, "payload_hash", F.lit(batch_id).alias("batch_id")
+            )
+            # The batch reads earlier partitions of the table it writes; a reliable
+            # checkpoint cuts that lineage before the overwrite.
+            overwrite_partitions(rows.checkpoint(eager=True), table_path, ["batch_id"])
+        finally:
+            judged.unpersist()
 
     writer = (
         feed.writeStream.foreachBatch(write_batch)
