@@ -72,7 +72,7 @@ def classify(feed: DataFrame) -> DataFrame:
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
-    """Every rejected message (resent copies judged again) with its reason."""
+    """Every rejected message (resent copies checked again) with its reason."""
     return (
         classify(feed)
         .where(F.col("reason").isNotNull())

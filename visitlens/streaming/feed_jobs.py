@@ -70,12 +70,12 @@ def start_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Both outputs read the judged batch; keep it (memory, then disk) so the source is
+        # Both outputs read the classified batch; keep it (memory, then disk) so the source is
         # read and the payloads parsed once. A lost executor recomputes its part from the
         # batch's source offsets.
-        judged = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects = judged.where(F.col("reason").isNotNull()).select(
+            rejects = classified.where(F.col("reason").isNotNull()).select(
                 "feed_offset",
                 "feed_partition",
                 "reason",
@@ -84,7 +84,7 @@ def start_ingest(
             )
             overwrite_partitions(rejects, quarantine_path, ["batch_id"])
 
-            accepted = judged.where(F.col("reason").isNull())
+            accepted = classified.where(F.col("reason").isNull())
             kept = accepted.groupBy("payload").agg(F.min("feed_offset").alias("feed_offset"))
             kept = kept.withColumn("payload_hash", F.sha2("payload", 256))
             if path_exists(spark, table_path):
@@ -101,7 +101,7 @@ def start_ingest(
             # checkpoint cuts that lineage before the overwrite.
             overwrite_partitions(rows.checkpoint(eager=True), table_path, ["batch_id"])
         finally:
-            judged.unpersist()
+            classified.unpersist()
 
     writer = (
         feed.writeStream.foreachBatch(write_batch)
@@ -128,8 +128,8 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 def accepted_action_stream(feed: DataFrame) -> DataFrame:
     """Accepted feed actions, resent copies dropped (streaming de-duplication on payload
     text, kept in the state store), with the twelve action columns."""
-    judged = classify(feed).where(F.col("reason").isNull()).select("payload")
-    unique = judged.dropDuplicates(["payload"])
+    classified = classify(feed).where(F.col("reason").isNull()).select("payload")
+    unique = classified.dropDuplicates(["payload"])
     return action_rows_from_payload(unique)
 
 
