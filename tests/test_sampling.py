@@ -58,13 +58,19 @@ def brute_sample(spark, sessions, n: int, seed: int) -> set:
     return chosen
 
 
-def got_sample(sessions, n: int, seed: int) -> set:
-    return {(r["date_hour"], r["session_id"]) for r in hourly_session_sample(sessions, n, seed).collect()}
+def got_sample(actions, n: int, seed: int) -> set:
+    rows = hourly_session_sample(actions, n, seed).collect()
+    return {(r["date_hour"], r["session_id"]) for r in rows}
 
 
 @pytest.fixture(scope="module")
-def sessions(spark):
-    return session_rollup(spark.createDataFrame(made_up_actions(), ACTION_SCHEMA))
+def actions(spark):
+    return spark.createDataFrame(made_up_actions(), ACTION_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def sessions(actions):
+    return session_rollup(actions)
 
 
 @pytest.mark.parametrize("n", [1, 3, 5, 10, 11, 50])
@@ -76,20 +82,28 @@ def test_allocation_matches_largest_remainder(sessions, n):
 
 
 @pytest.mark.parametrize("n,seed", [(3, 0), (5, 7), (11, 1), (50, 3)])
-def test_sample_matches_brute_force(spark, sessions, n, seed):
-    assert got_sample(sessions, n, seed) == brute_sample(spark, sessions, n, seed)
+def test_sample_matches_brute_force(spark, actions, sessions, n, seed):
+    assert got_sample(actions, n, seed) == brute_sample(spark, sessions, n, seed)
+
+
+def test_sample_rows_are_whole_sessions(actions, sessions):
+    want = {r["session_id"]: r.asDict() for r in sessions.collect()}
+    for r in hourly_session_sample(actions, 5, 3).collect():
+        row = r.asDict()
+        row.pop("date_hour")
+        assert row == want[r["session_id"]]
 
 
-def test_same_seed_same_sample_and_whole_table_when_small(sessions):
-    assert got_sample(sessions, 4, 5) == got_sample(sessions, 4, 5)
-    everything = got_sample(sessions, 100, 0)
+def test_same_seed_same_sample_and_whole_table_when_small(actions):
+    assert got_sample(actions, 4, 5) == got_sample(actions, 4, 5)
+    everything = got_sample(actions, 100, 0)
     assert len(everything) == 11 and (("2024-01-01_12", None) in everything)
     assert ("2024-01-01_12", "c0") in everything
 
 
-def test_rejects_empty_sample(sessions):
+def test_rejects_empty_sample(actions):
     with pytest.raises(ValueError):
-        hourly_session_sample(sessions, 0)
+        hourly_session_sample(actions, 0)
 
 
 def test_odd_tables_match_brute_force(spark, data_dir):
@@ -99,4 +113,4 @@ def test_odd_tables_match_brute_force(spark, data_dir):
     readable = actions.where(F.try_to_timestamp("action_time", F.lit("yyyy-MM-dd H:mm:ss")).isNotNull())
     sessions = session_rollup(readable)
     for n in (5, 40):
-        assert got_sample(sessions, n, 2) == brute_sample(spark, sessions, n, 2)
+        assert got_sample(readable, n, 2) == brute_sample(spark, sessions, n, 2)

@@ -304,7 +304,7 @@ def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def session_sample(spark: SparkSession, base: str) -> DataFrame:
     """A 100-session sample of the whole log, spread over start hours by their share."""
-    return sampling.hourly_session_sample(sessions_of(spark, base), 100, seed=0)
+    return sampling.hourly_session_sample(actions_of(spark, base), 100, seed=0)
 
 
 def sessions_per_category(spark: SparkSession, base: str) -> DataFrame:

@@ -18,11 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.functions.timeparse import parse_action_time
+from visitlens.operators.sessions import session_rollup
 from visitlens.schemas import DATE_HOUR_FORMAT, SESSION_COLUMNS
 
 
 def hour_allocation(sessions: DataFrame, n: int) -> DataFrame:
-    """Per start hour (`date_hour`): its session count and its share of an `n` sample.
+    """Per start hour (`date_hour`): its session count and its share of an `n` sample,
+    from a frame with one row per session and its `start_time`.
 
     The frame has one row per distinct start hour (bounded by the log's time span, about
     8,800 rows a year), so the global ranking of remainders runs over hours, not sessions,
@@ -61,16 +64,30 @@ def hour_allocation(sessions: DataFrame, n: int) -> DataFrame:
     )
 
 
-def hourly_session_sample(sessions: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
-    """`min(n, total)` session rows spread over start hours by `hour_allocation`.
+def session_starts(actions: DataFrame) -> DataFrame:
+    """`session_id` and `start_time` of every session (a lean roll-up: one timestamp of
+    state per session); a null or unreadable action time fails the job."""
+    return (
+        actions.select("session_id", parse_action_time("action_time").alias("t"))
+        .groupBy("session_id")
+        .agg(F.min("t").alias("start_time"))
+    )
+
+
+def hourly_session_sample(actions: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
+    """`min(n, total)` whole session rows of the log, spread over start hours by
+    `hour_allocation`.
 
-    `sessions` carries the session roll-up columns. The choice inside an hour is the
-    sessions with the smallest `xxhash64(seed, session_id)` (ties by id), so the same seed
-    gives the same sample.
+    The choice inside an hour is the sessions with the smallest `xxhash64(seed,
+    session_id)` (ties by id), so the same seed gives the same sample. The draw runs on
+    the lean `session_starts`; only the at most `n` chosen ids are then broadcast as a
+    semi join on the log, so the full roll-up (keyword and category sets) reads the
+    chosen sessions' actions only.
     """
     if n <= 0:
         raise ValueError("the sample size must be positive")
-    keyed = sessions.withColumn(
+    starts = session_starts(actions)
+    keyed = starts.withColumn(
         "date_hour", F.date_format("start_time", DATE_HOUR_FORMAT)
     ).withColumn("_draw", F.xxhash64(F.lit(int(seed)), F.col("session_id")))
     in_hour = Window.partitionBy("date_hour").orderBy(
@@ -80,9 +97,18 @@ def hourly_session_sample(sessions: DataFrame, n: int = 100, seed: int = 0) -> D
     drawn = keyed.withColumn("_pick", F.row_number().over(in_hour)).where(
         F.col("_pick") <= F.lit(int(n))
     )
-    shares = F.broadcast(hour_allocation(sessions, n).select("date_hour", "sample_size"))
-    return (
+    shares = F.broadcast(hour_allocation(starts, n).select("date_hour", "sample_size"))
+    chosen = (
         drawn.join(shares, "date_hour", "inner")
         .where(F.col("_pick") <= F.col("sample_size"))
-        .select("date_hour", *SESSION_COLUMNS)
+        .select(F.col("session_id").alias("_chosen"))
+    )
+    # At most n ids: a proven bound for the broadcast. Null-safe, as the rows without a
+    # session id form one session. A session's row depends on its own actions only, so
+    # the log is cut to the chosen sessions' actions before the full roll-up.
+    picked_actions = actions.join(
+        F.broadcast(chosen), actions["session_id"].eqNullSafe(F.col("_chosen")), "left_semi"
+    )
+    return session_rollup(picked_actions).select(
+        F.date_format("start_time", DATE_HOUR_FORMAT).alias("date_hour"), *SESSION_COLUMNS
     )
