@@ -10,7 +10,9 @@ Within an hour, sessions are ordered by a seeded 64-bit hash of their id, which
 uniform pseudo-random order that is the same on every run and under any partitioning.
 The per-hour `row_number` is first cut at the constant `n`, which Spark plans as a group
 limit before the exchange, so an hour holding a third of all sessions sends at most `n`
-rows per task; the exact per-hour share is applied after that small merge.
+rows per task; the exact per-hour share is applied after that small merge. The draw needs
+only each session's start, so it runs on a lean roll-up, and the full session rows
+(keyword and category sets) are built for the chosen sessions alone.
 """
 
 from __future__ import annotations
