@@ -84,12 +84,16 @@ _MEMO: dict[tuple, object] = {}
 def application_memo(name: str, build: Callable[[], T]) -> T:
     """`build()` once per running Spark application, for values such as lists of unresolved
     column expressions that every DataFrame of the application can share. Without an
-    active session the value is built afresh."""
+    active classic session the value is built afresh."""
     spark = SparkSession.getActiveSession()
     if spark is None:
         return build()
-    sc = spark.sparkContext
-    key = (name, sc.applicationId, sc.startTime)
+    try:
+        sc = spark.sparkContext
+        key = (name, sc.applicationId, sc.startTime)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) build the value each time.
+        return build()
     if key not in _MEMO:
         for stale in [k for k in _MEMO if k[0] == name]:
             del _MEMO[stale]
