@@ -7,18 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES, SLICE_ROWS = 8 << 20, 8192
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about 8 MB of text, or one longer text: a task's memory
-    then follows its longest text, not the number of rows that Spark puts into a batch."""
+    """Cut batches so that each holds at most 8192 rows and about 8 MB of text, or one longer text:
+    a task's memory then follows its longest text, not the rows that Spark puts into a batch."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
-        part = np.cumsum(sizes) // SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        part = np.cumsum(sizes) // SLICE_BYTES + np.arange(len(sizes)) // SLICE_ROWS
+        cuts = sorted({0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows})
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import compression, packing, sharding, toxicity
+from visitlens.llm import compression, contamination, near_duplicates, packing, repeated_lines, sharding, toxicity
 from visitlens.llm.calibration import training_sample
 from visitlens.runtime import ensure_checkpoint_dir
 
@@ -90,3 +90,20 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
     pieces = packing.token_pieces(documents, path, END_ID, SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS, packing.tasks_for(documents))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per document with the class of copies and near copies that it belongs to."""
+    return near_duplicates.duplicate_classes(table(spark, tables, "documents")).select("doc_id", "class_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold half of a benchmark item or more, with the item and the share they hold."""
+    found = contamination.find_leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+    return found.select("doc_id", "item_id", "coverage", F.size("tiles").alias("tiles"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document, or line, already has."""
+    cleaned = repeated_lines.without_repeated_lines(table(spark, tables, "documents"))
+    return cleaned.select("doc_id", "text", F.coalesce(F.size("_lines_removed"), F.lit(0)).alias("lines_removed"))
