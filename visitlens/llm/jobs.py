@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import compression, contamination, near_duplicates, packing, repeated_lines, sharding, toxicity
+from visitlens.llm import compression, contamination, likelihood_ratio, near_duplicates, packing, repeated_lines, sharding, toxicity
 from visitlens.llm.calibration import training_sample
 from visitlens.runtime import ensure_checkpoint_dir
 
@@ -107,3 +107,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """Every document without the runs of lines that an earlier document, or line, already has."""
     cleaned = repeated_lines.without_repeated_lines(table(spark, tables, "documents"))
     return cleaned.select("doc_id", "text", F.coalesce(F.size("_lines_removed"), F.lit(0)).alias("lines_removed"))
+
+
+def document_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every document by plain counts and by its likeness to documents labelled as good."""
+    documents = table(spark, tables, "documents")
+    trusted = table(spark, tables, "labels").where("quality = 1")
+    judged = likelihood_ratio.judge(documents, likelihood_ratio.bucket_ratios(documents, trusted))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
