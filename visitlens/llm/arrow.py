@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES, SLICE_ROWS = 8 << 20, 8192
 
@@ -16,7 +17,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
+        sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
         part = np.cumsum(sizes) // SLICE_BYTES + np.arange(len(sizes)) // SLICE_ROWS
         cuts = sorted({0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows})
         for start, end in zip(cuts, cuts[1:]):

@@ -11,9 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import compression, contamination, likelihood_ratio, near_duplicates, packing, repeated_lines, sharding, toxicity
+from visitlens.llm import (
+    backoff_model,
+    compression,
+    contamination,
+    grammar,
+    likelihood_ratio,
+    near_duplicates,
+    packing,
+    repeated_lines,
+    sharding,
+    toxicity,
+)
 from visitlens.llm.calibration import training_sample
-from visitlens.runtime import ensure_checkpoint_dir
+from visitlens.runtime import ensure_checkpoint_dir, work_dir
 
 #: Labelled documents that the toxicity lexicon and the quality dictionaries are fitted on.
 LEXICON_DOCUMENTS, CURVE_DOCUMENTS, DICTIONARY_DOCUMENTS = 20_000, 4_000, 8_000
@@ -117,3 +128,23 @@ def document_rules(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def compressed_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents' tokens to compressed files, read them back, and describe each document."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents, files = table(spark, tables, "documents"), work_dir(spark, "tokens")
+    grammar.write_tokens(documents, path, END_ID, files)
+    return grammar.read_tokens(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with a language model trained on six sevenths of them."""
+    documents, files = table(spark, tables, "documents"), work_dir(spark, "backoff-model")
+    backoff_model.train(spark, documents.where(id_remainder(7) != 2), files)
+    keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"), "text").dropDuplicates(["key"])
+    scores = backoff_model.score(spark, keyed, files)
+    found = backoff_model.unigram_baseline(spark, keyed, files).join(scores, "key").select("key.doc_id", "*")
+    return found.select(
+        "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
