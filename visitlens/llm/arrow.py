@@ -11,14 +11,14 @@ import pyarrow.compute as pc
 SLICE_BYTES, SLICE_ROWS = 8 << 20, 8192
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most 8192 rows and about 8 MB of text, or one longer text:
-    a task's memory then follows its longest text, not the rows that Spark puts into a batch."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most `rows` rows and about `size` bytes of text, or one longer
+    text: a task's memory then follows its longest text, not the rows that Spark puts into a batch."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
-        part = np.cumsum(sizes) // SLICE_BYTES + np.arange(len(sizes)) // SLICE_ROWS
+        sizes = np.asarray(pc.binary_length(batch.column("text")).fill_null(0), dtype=np.int64)
+        part = np.cumsum(sizes) // size + np.arange(len(sizes)) // rows
         cuts = sorted({0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows})
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

@@ -48,7 +48,8 @@ class Grammar:
         return found
 
 
-_CELL_BITS = 20
+_CELL_BITS = 18
+_NO_PAIR = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def _cell(pairs: np.ndarray) -> np.ndarray:
@@ -61,7 +62,8 @@ def _frequent_pairs(pairs: np.ndarray, cell: np.ndarray, most: int) -> np.ndarra
     head = np.flatnonzero(np.concatenate((ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1])))
     counts = np.diff(np.append(head, len(ordered)))
     order = np.argsort(-counts, kind="stable")[:most]
-    return ordered[head[order[counts[order] >= LEAST_COUNT]]]
+    found = ordered[head[order[counts[order] >= LEAST_COUNT]]]
+    return found[found != _NO_PAIR]
 
 
 def compress(tokens: np.ndarray, bounds: np.ndarray) -> Grammar:
@@ -71,13 +73,12 @@ def compress(tokens: np.ndarray, bounds: np.ndarray) -> Grammar:
     equal ones every second; what is left waits for the next round.
     """
     symbols, rules, count = tokens.astype(np.uint32), [], 0
-    for turn in range(ROUNDS):
-        inside = np.ones(len(symbols), bool)
-        inside[bounds[1:][np.diff(bounds) > 0] - 1] = False  # a text's last symbol begins no pair
-        place = np.flatnonzero(inside)
-        if not len(place):
-            break
-        pairs = symbols[place].astype(np.uint64) << np.uint64(32) | symbols[place + 1]
+    for turn in range(ROUNDS if len(tokens) else 0):
+        pairs = symbols[:-1].astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= symbols[1:]
+        ends = bounds[1:-1] - 1
+        pairs[ends[ends >= 0]] = _NO_PAIR  # a text's last symbol begins no pair
         cell = _cell(pairs)
         chosen = _frequent_pairs(pairs, cell, (MOST_RULES - count) // (ROUNDS - turn))
         if not len(chosen):
@@ -86,11 +87,12 @@ def compress(tokens: np.ndarray, bounds: np.ndarray) -> Grammar:
         by_cell = np.full(1 << _CELL_BITS, none, np.int32)
         by_cell[_cell(chosen[::-1])] = np.arange(none - 1, -1, -1)  # the most frequent pair of a cell
         rank = by_cell[cell]
-        rank[np.append(chosen, 0)[rank] != pairs] = none
+        known = np.flatnonzero(rank < none)
+        known = known[chosen[rank[known]] == pairs[known]]
         strength = np.full(len(symbols) + 2, 2 * none, np.int32)
-        strength[place + 1] = 2 * rank + (place & 1)
+        strength[known + 1] = 2 * rank[known] + (known & 1)
         own = strength[1:-1]
-        wins = (own < 2 * none) & (own < strength[:-2]) & (own < strength[2:])
+        wins = (own < strength[:-2]) & (own < strength[2:])
         replaced = np.flatnonzero(wins)
         rules.append(np.column_stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
         symbols[replaced] = FIRST_RULE + count + (own[replaced] >> 1)

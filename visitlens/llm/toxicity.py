@@ -23,9 +23,9 @@ from pyspark.sql.types import DoubleType
 
 #: Letters that look like the Latin letter given last.
 LOOK_ALIKES = {
-    "аα@4": "a", "вβ8": "b", "сς¢": "c", "ԁ": "d", "еεєё3€": "e", "ɡ": "g", "һн": "h", "іιїı1!|": "i",
+    "аα@4": "a", "вβ8": "b", "сς¢": "c", "ԁ": "d", "еεєё3€": "e", "ɡ": "g", "һн": "h", "іιїı1": "i",
     "јϳ": "j", "кκ": "k", "ӏ": "l", "мμ": "m", "пη": "n", "оοσ0ө": "o", "рρ": "p", "ԛ": "q", "г": "r",
-    "ѕ5$": "s", "тτ7+": "t", "υцս": "u", "νѵ": "v", "ѡω": "w", "хχ": "x", "уγ": "y", "ᴢ": "z",
+    "ѕ5$": "s", "тτ7": "t", "υцս": "u", "νѵ": "v", "ѡω": "w", "хχ": "x", "уγ": "y", "ᴢ": "z",
 }
 #: Harmless phrases that hold words which are insults elsewhere.
 HARMLESS = ("trash can", "trash bin", "trash bag", "class clown", "clown fish", "pathetic fallacy")
@@ -33,7 +33,7 @@ HARMLESS = ("trash can", "trash bin", "trash bag", "class clown", "clown fish",
 OPENING = range(4, 9)
 
 _FOLD = {ord(seen): latin for group, latin in LOOK_ALIKES.items() for seen in group}
-_FOLD |= {ord(mark): " " for mark in "\t\n\v\f\r.,;:?\"'`()[]{}<>/\\*#%&=~^_-"}
+_FOLD |= {ord(mark): " " for mark in "\t\n\v\f\r.,;:?\"'`()[]{}<>/\\*#%&=~^_-!|+"}
 
 
 def fold(text: str) -> str:
