@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?\d{1,18}$"
 
 
 def split_list(c: Column) -> Column:
@@ -19,10 +18,11 @@ def split_list(c: Column) -> Column:
 def integer_list(tokens: Column) -> Column:
     """Tokens as longs; null if any token is not an integer (the caller flags it)."""
     return F.when(
-        F.forall(tokens, lambda x: x.rlike(_INTEGER)),
-        F.transform(tokens, lambda x: x.cast("long")),
+        F.forall(tokens, is_integer_text),
+        F.transform(tokens, lambda x: x.try_cast("long")),
     )
 
 
 def is_integer_text(c: Column) -> Column:
-    return c.rlike(_INTEGER)
+    """Whether a text is a whole number that a bigint can hold."""
+    return c.rlike(r"^-?\d+$") & c.try_cast("long").isNotNull()

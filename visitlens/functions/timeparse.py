@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from visitlens.schemas import ACTION_TIME_FORMAT, DATE_FORMAT
 
+# The parser itself would take an hour of three digits.
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,20 +30,31 @@ def try_parse_action_time(c: Column | str) -> Column:
     """
     c = _col(c)
     fmt = F.lit(ACTION_TIME_FORMAT)
-    return F.when(F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
+    return F.when(c.rlike(_TIME_SHAPE) & F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
 
 
 def parse_action_time(c: Column | str, what: str = "action_time") -> Column:
     """The action time as `TIMESTAMP_NTZ`; a null or unreadable value fails the job."""
     c = _col(c)
     parsed = F.to_timestamp_ntz(c, F.lit(ACTION_TIME_FORMAT))
-    return F.when(parsed.isNotNull(), parsed).otherwise(
+    return F.when(c.rlike(_TIME_SHAPE), parsed).otherwise(
         F.raise_error(
             F.concat(F.lit(f"null or unreadable {what}: "), F.coalesce(c, F.lit("<null>")))
         )
     )
 
 
+def time_text(c: Column | str) -> Column:
+    """A `TIMESTAMP_NTZ` of whole seconds as `yyyy-MM-dd HH:mm:ss`. `date_format` would take it for a
+    time in the session's zone and move what falls into a daylight-saving gap."""
+    return _col(c).cast("string")
+
+
+def date_hour_text(c: Column | str) -> Column:
+    """The clock hour of a `TIMESTAMP_NTZ` as `yyyy-MM-dd_HH`."""
+    return F.translate(F.substring(time_text(c), 1, 13), " ", "_")
+
+
 def date_or_null(c: Column | str) -> Column:
     """A `yyyy-MM-dd` text as a date, or null when it is null or not a real date."""
     return F.try_to_date(_col(c), DATE_FORMAT)

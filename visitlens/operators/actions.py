@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.timeparse import (
+    date_hour_text,
     date_or_null,
     parse_action_time,
     parse_date,
+    time_text,
 )
-from visitlens.schemas import ACTION_COLUMNS, CANONICAL_TIME_FORMAT, DATE_HOUR_FORMAT
+from visitlens.schemas import ACTION_COLUMNS
 
 DateLike = dt.date | str
 
@@ -56,8 +58,8 @@ def normalize_actions(actions: DataFrame) -> DataFrame:
     )
     return typed.withColumns(
         {
-            "action_time_text": F.date_format("action_time", CANONICAL_TIME_FORMAT),
-            "date_hour": F.date_format("action_time", DATE_HOUR_FORMAT),
+            "action_time_text": time_text("action_time"),
+            "date_hour": date_hour_text("action_time"),
         }
     )
 

@@ -10,16 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.timeparse import parse_action_time
-from visitlens.schemas import DATE_HOUR_FORMAT
-
-_INTEGER_TOKEN = r"^-?\d{1,18}$"
+from visitlens.functions.lists import is_integer_text
+from visitlens.functions.timeparse import date_hour_text, parse_action_time
 
 
 def with_date_hour(actions: DataFrame) -> DataFrame:
     """Adds `date_hour` (`yyyy-MM-dd_HH` of the action time); bad times fail the job."""
     return actions.withColumn(
-        "date_hour", F.date_format(parse_action_time("action_time"), DATE_HOUR_FORMAT)
+        "date_hour", date_hour_text(parse_action_time("action_time"))
     )
 
 
@@ -46,7 +44,7 @@ def category_tokens(c: Column) -> Column:
     """Distinct integer category ids of a comma-joined list; tokens are trimmed, empty or
     non-integer tokens ignored."""
     tokens = F.transform(F.split(c, ",", -1), lambda x: F.trim(x))
-    ints = F.filter(tokens, lambda x: x.rlike(_INTEGER_TOKEN))
+    ints = F.filter(tokens, lambda x: is_integer_text(x))
     return F.array_distinct(F.transform(ints, lambda x: x.cast("long")))
 
 

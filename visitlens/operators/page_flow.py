@@ -116,7 +116,7 @@ def page_flow_report(actions: DataFrame, c: Criteria, taskid: int) -> DataFrame:
             F.coalesce(
                 F.sum(F.when((fp == F.lit(a)) & (tp == F.lit(b)), F.col("transitions"))), F.lit(0)
             ).alias(f"pair_{a}_{b}")
-            for a, b in pairs
+            for a, b in dict.fromkeys(pairs)  # a flow may take a step twice
         ],
     )
     rows = F.array(

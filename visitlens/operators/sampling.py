@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.timeparse import parse_action_time
+from visitlens.functions.timeparse import date_hour_text, parse_action_time
 from visitlens.operators.sessions import session_rollup
-from visitlens.schemas import DATE_HOUR_FORMAT, SESSION_COLUMNS
+from visitlens.schemas import SESSION_COLUMNS
 
 
 def hour_allocation(sessions: DataFrame, n: int) -> DataFrame:
@@ -36,7 +36,7 @@ def hour_allocation(sessions: DataFrame, n: int) -> DataFrame:
     if n <= 0:
         raise ValueError("the sample size must be positive")
     per_hour = sessions.groupBy(
-        F.date_format("start_time", DATE_HOUR_FORMAT).alias("date_hour")
+        date_hour_text("start_time").alias("date_hour")
     ).agg(F.count(F.lit(1)).alias("sessions"))
     everything = Window.partitionBy()
     total = F.sum("sessions").over(everything)
@@ -90,7 +90,7 @@ def hourly_session_sample(actions: DataFrame, n: int = 100, seed: int = 0) -> Da
         raise ValueError("the sample size must be positive")
     starts = session_starts(actions)
     keyed = starts.withColumn(
-        "date_hour", F.date_format("start_time", DATE_HOUR_FORMAT)
+        "date_hour", date_hour_text("start_time")
     ).withColumn("_draw", F.xxhash64(F.lit(int(seed)), F.col("session_id")))
     in_hour = Window.partitionBy("date_hour").orderBy(
         F.col("_draw").asc(), F.col("session_id").asc_nulls_last()
@@ -112,5 +112,5 @@ def hourly_session_sample(actions: DataFrame, n: int = 100, seed: int = 0) -> Da
         F.broadcast(chosen), actions["session_id"].eqNullSafe(F.col("_chosen")), "left_semi"
     )
     return session_rollup(picked_actions).select(
-        F.date_format("start_time", DATE_HOUR_FORMAT).alias("date_hour"), *SESSION_COLUMNS
+        date_hour_text("start_time").alias("date_hour"), *SESSION_COLUMNS
     )

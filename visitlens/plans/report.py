@@ -47,9 +47,8 @@ from visitlens.operators.sessions import (
 from visitlens.functions.timeparse import parse_action_time
 from visitlens.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 
-# Upper bound on tasks decoded to the driver in one multi-task run. Task tables are small
-# control tables; the bound keeps the literal criteria list in the plan small.
-MAX_TASKS_PER_RUN = 5000
+# Tasks that share a pass over the log; it keeps the literal criteria list in the plan small.
+TASKS_PER_PASS = 5000
 
 
 def report_sessions(actions: DataFrame, c: Criteria) -> DataFrame:
@@ -180,24 +179,20 @@ def rejected_session_tasks(tasks: DataFrame) -> DataFrame:
 
 def valid_session_tasks(tasks: DataFrame) -> list[dict]:
     """The valid session tasks' criteria, decoded on the cluster; only these small control
-    rows reach the driver, bounded by `MAX_TASKS_PER_RUN`."""
-    rows = (
-        decode_session_tasks(tasks)
-        .where(F.col("valid"))
-        .limit(MAX_TASKS_PER_RUN + 1)
-        .collect()
-    )
-    if len(rows) > MAX_TASKS_PER_RUN:
-        raise ValueError(f"more than {MAX_TASKS_PER_RUN} session tasks in one run")
-    return [r.asDict() for r in rows]
+    rows reach the driver."""
+    return [r.asDict() for r in decode_session_tasks(tasks).where(F.col("valid")).collect()]
 
 
 def reports_for_tasks(
     spark: SparkSession, actions: DataFrame, users: DataFrame, task_rows: list[dict]
 ) -> DataFrame:
-    """Report rows for decoded tasks (dicts of `decode_task_params` columns), one pass."""
+    """Report rows for decoded tasks (dicts of `decode_task_params` columns), with one pass
+    over the log for every `TASKS_PER_PASS` of them."""
     if not task_rows:
         return spark.createDataFrame([], REPORT_SCHEMA)
+    if len(task_rows) > TASKS_PER_PASS:
+        first = reports_for_tasks(spark, actions, users, task_rows[:TASKS_PER_PASS])
+        return first.union(reports_for_tasks(spark, actions, users, task_rows[TASKS_PER_PASS:]))
     ranges = sorted({(r["start_date"], r["end_date"]) for r in task_rows}, key=str)
     range_ids = {rng: i for i, rng in enumerate(ranges)}
 

@@ -59,13 +59,14 @@ def _as_day(day) -> dt.date:
 def load_action_days(actions: DataFrame, path: str, days: Iterable) -> None:
     """Load landing days one after another into a table partitioned by `date`.
 
-    Each load replaces that day's partition with the day's rows (stored repeats kept) and
-    leaves other days untouched; a day without rows writes nothing.
+    Each load replaces that day's partition with the day's rows (stored repeats kept), also
+    with none if the day has no rows any more, and leaves other days untouched.
     """
     for day in days:
         text = _as_day(day).isoformat()
         rows = actions.where(F.col("date") == F.lit(text))
-        overwrite_partitions(rows.select(ACTION_COLUMNS), path, ["date"])
+        day_columns = [c for c in ACTION_COLUMNS if c != "date"]
+        rows.select(day_columns).write.mode("overwrite").parquet(f"{path}/date={text}")
 
 
 def read_action_days(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _json_type(v: Column, key: str) -> Column:
 def _reason_of(payload: Column, v: Column) -> Column:
     """The first failing check of a message given its text and parsed payload, or null."""
     # A JSON text is an object exactly when its first non-blank character is a brace.
-    is_object = payload.rlike(r"^\s*\{")
+    is_object = payload.rlike(r"(?s)^\s*\{.*\}\s*$")
     time_text = F.when(
         _json_type(v, "action_time") == F.lit("STRING"),
         F.try_variant_get(v, "$.action_time", "string"),
@@ -65,8 +65,11 @@ def classify(feed: DataFrame) -> DataFrame:
     reason into a pushed-down filter.
     """
     payload = F.col("payload")
+    # Inside an array, text after the object is an error; by itself the parser overlooks it.
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     reason = F.transform(
-        F.array(F.try_parse_json(payload)), lambda v: _reason_of(payload, v)
+        F.transform(F.array(listed), lambda v: F.try_variant_get(v, "$[0]", "variant")),
+        lambda v: _reason_of(payload, v),
     )[0]
     return feed.withColumn("reason", reason)
 

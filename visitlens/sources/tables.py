@@ -28,7 +28,8 @@ class SchemaMismatch(ValueError):
 _WIDENING = {
     T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
     T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType),
-    T.StringType: (T.StringType,),
+    # Spark reads the folder names of a log partitioned by day as dates.
+    T.StringType: (T.StringType, T.DateType),
     T.TimestampNTZType: (T.TimestampNTZType,),
     T.DoubleType: (T.DoubleType, T.FloatType, T.IntegerType, T.LongType),
 }

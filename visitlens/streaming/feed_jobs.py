@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitlens.functions.timeparse import parse_action_time
+from visitlens.functions.timeparse import date_hour_text, parse_action_time
 from visitlens.operators.actions import date_range_predicate
 from visitlens.operators.counters import session_counters, session_ratios
 from visitlens.operators.criteria import Criteria
 from visitlens.operators.enrich import profiles
 from visitlens.operators.filters import profile_predicate
 from visitlens.schemas import (
-    DATE_HOUR_FORMAT,
     FEED_SCHEMA,
     REPORT_COLUMNS,
     SESSION_COLUMNS,
@@ -188,7 +187,7 @@ def start_hourly_counts(
     """Actions, distinct sessions and distinct users per clock hour of action time, late
     arrivals included (hours are by action time, not arrival time)."""
     actions = accepted_action_stream(feed).withColumn(
-        "date_hour", F.date_format(parse_action_time("action_time"), DATE_HOUR_FORMAT)
+        "date_hour", date_hour_text(parse_action_time("action_time"))
     )
     hourly = actions.groupBy("date_hour").agg(
         F.count(F.lit(1)).alias("actions"),
