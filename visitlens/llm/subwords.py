@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 
 #: Words that a worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
