@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 
@@ -53,9 +54,10 @@ class _Memo(dict):
 
     def _letters(self, word: str) -> bytes:
         """Ids of letters only, which every supported vocabulary keeps together."""
-        text = " " + word if self.spaced else word.lower()
-        shown = text.encode().decode("latin-1").translate(_LETTERS)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+        text = word if self.spaced else word.lower()
+        shown = text if text.isascii() else text.encode().decode("latin-1").translate(_LETTERS)
+        ids = [token.id for token in self.tokenizer.model.tokenize(_LETTERS[32] + shown if self.spaced else shown)]
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if self.spaced and (word in ("", "\n") or word[-1].isspace() or word[0] == "\n" and word[1].isspace()):
