@@ -171,20 +171,42 @@ def test_token_files_round_trip(spark, documents, tmp_path):
     assert grammar.decode_document(shard, number).astype("<u4").tobytes() == encode(texts[20]) + b"\2\0\0\0"
 
 
-def test_backoff_probabilities_add_up_to_one(spark, documents, tmp_path):
-    texts, path = [prose(i, 80, 30) for i in range(20)] + [None, ""], str(tmp_path / "model")
-    backoff_model.train(spark, documents(*texts), path, 3)
-    words = sorted({w for t in texts for w in (t or "").split()})
-    unseen = spark.read.parquet(f"{path}/order=1").where("word is null").first()
-    for context in ("w1 w2", "w3 never", "never w4"):
-        hashed = lambda column: F.xxhash64(column)
-        first, second = (F.xxhash64(F.lit(w)) for w in context.split())
-        one = F.xxhash64(second, F.lit(0).cast("long"))
-        rows = spark.createDataFrame([(w,) for w in [*words, " ", "unknown"]], "w string").select(
-            "w", hashed("w").alias("word"), one.alias("context_1"), F.xxhash64(first, one).alias("context_2")
-        )
-        p = {r.w: 10**r.log10_p for r in backoff_model._probabilities(spark, path, 3, rows).collect()}
-        assert math.isclose(sum(p.values()) + (unseen["n"] - 1) * p["unknown"], 1, rel_tol=1e-6)
+def test_backoff_model_equals_brute_force(spark, documents, tmp_path, monkeypatch):
+    texts = [*ODD, *(prose(i, 80, 40) for i in range(20)), "W1 w2 never w3 w1 w1", "w1 w2"]
+    learn = [i % 4 != 1 and i < len(texts) - 2 for i in range(len(texts))]
+    tokens = [[w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for t in texts]
+    known = [t for t, learned in zip(tokens, learn) if learned]
+    words, pairs = Counter(w for t in known for w in t), Counter(p for t in known for p in zip(t, t[1:]))
+    left = []
+    for counts in (words, pairs):
+        met = Counter(counts.values())
+        discounts = backoff_model.Discounts.of([met[r] for r in range(1, 7)])
+        left.append(dict(zip(counts, discounts.left(np.array(list(counts.values()))))))
+    total, once = sum(words.values()), sum(n == 1 for n in words.values())
+    unseen = (total - sum(left[0].values())) / total / max(once, 1)
+    single = {w: n / total for w, n in left[0].items()}
+    assert math.isclose(sum(single.values()) + unseen * max(once, 1), 1)
+
+    def after(context):
+        """Probabilities of the words seen after `context`, and the weight of all others."""
+        seen = {w: n / (words[context] + backoff_model.SPARE) for (c, w), n in left[1].items() if c == context}
+        return seen, (1 - sum(seen.values())) / (1 - sum(single[w] for w in seen))
+
+    docs = documents(*texts).repartition(3).withColumn("learn", F.array(*map(F.lit, learn))[F.col("doc_id").cast("int")])
+    monkeypatch.setattr(backoff_model, "PART_TOKENS", 500)
+    rows = backoff_model.learn_and_score(spark, docs, str(tmp_path / "model")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for row in rows:
+        text = tokens[row.doc_id]
+        want = math.log10(single.get(text[0], unseen))
+        for context, word in zip(text, text[1:]):
+            seen, weight = after(context) if words[context] else ({}, 1.0)
+            want += math.log10(seen.get(word) or weight * single.get(word, unseen))
+        base = sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in text)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(text), sum(w in words for w in text), total)
+        assert math.isclose(row.score, want, rel_tol=1e-5) and math.isclose(row.base_score, base, rel_tol=1e-9)
+    nothing = backoff_model.learn_and_score(spark, docs.limit(0), str(tmp_path / "empty"))
+    assert nothing.count() == 0
 
 
 def test_lexicon_sees_through_disguises_and_spares_phrases():

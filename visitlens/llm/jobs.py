@@ -140,11 +140,8 @@ def compressed_tokens(spark: SparkSession, tables: str, tokenizer: str | None =
 
 def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document with a language model trained on six sevenths of them."""
-    documents, files = table(spark, tables, "documents"), work_dir(spark, "backoff-model")
-    backoff_model.train(spark, documents.where(id_remainder(7) != 2), files)
-    keyed = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"), "text").dropDuplicates(["key"])
-    scores = backoff_model.score(spark, keyed, files)
-    found = backoff_model.unigram_baseline(spark, keyed, files).join(scores, "key").select("key.doc_id", "*")
-    return found.select(
+    documents = table(spark, tables, "documents").select("doc_id", "text", (id_remainder(7) != 2).alias("learn"))
+    scores = backoff_model.learn_and_score(spark, documents, work_dir(spark, "backoff-model"))
+    return scores.select(
         "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
