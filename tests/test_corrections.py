@@ -10,8 +10,20 @@ from visitlens.functions.timeparse import date_hour_text, time_text, try_parse_a
 from visitlens.operators.activity import category_tokens
 from visitlens.operators.criteria import Criteria, decode_task_params
 from visitlens.operators.page_flow import page_flow_report
-from visitlens.plans.tables import load_action_days, read_action_days
-from visitlens.schemas import ACTION_SCHEMA
+from visitlens.operators.actions import filter_relative_day
+from visitlens.operators.approx import approx_visit_length_quantiles
+from visitlens.operators.counters import step_length_histogram
+from visitlens.operators.filters import filter_professionals
+from visitlens.operators.sessions import session_rollup
+from visitlens.plans.tables import (
+    load_action_days,
+    read_action_days,
+    read_profiles,
+    read_session_table,
+    upsert_profiles,
+    upsert_session_days,
+)
+from visitlens.schemas import ACTION_SCHEMA, USER_SCHEMA
 from visitlens.sources.feed import classify
 from visitlens.sources.tables import scan_actions
 
@@ -61,3 +73,52 @@ def test_reloading_an_emptied_day_removes_its_rows(spark, tmp_path):
     assert [r.date for r in read_action_days(spark, path).collect()] == days[1:]
     plan = scan_actions(spark, path).where(F.col("date") == days[1])._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(date" in plan or "PartitionFilters: [(cast(date" in plan
+
+
+def test_a_corrected_day_replaces_its_sessions(spark, tmp_path):
+    def load(*rows):
+        upsert_session_days(spark, spark.createDataFrame(rows, ACTION_SCHEMA), path, ["2024-01-01", "2024-01-02"])
+        return {r.session_id: (r.step_length, r.visit_length) for r in read_session_table(spark, path).collect()}
+
+    path = str(tmp_path / "sessions")
+    late, early = action("s1", 1, "2024-01-02 0:00:01"), action("s1", 1, "2024-01-01 23:59:59")
+    assert load(early, late, action("gone", 1, "2024-01-01 8:00:00"), action(None, 1, "2024-01-01 8:00:00")) == {
+        "s1": (2, 2), "gone": (1, 0), None: (1, 0)
+    }
+    assert load(late) == {"s1": (1, 0)}
+
+
+def test_a_profile_update_writes_only_its_own_version(spark, tmp_path):
+    profile = lambda user, city: (user, "u", "n", 30, "p", city, "male")
+    path = str(tmp_path / "profiles")
+    for version, rows in ((2, [profile(1, "new")]), (1, [profile(1, "old"), profile(2, "only"), profile(2, "less")]), (2, [profile(1, "newer")])):
+        upsert_profiles(spark, spark.createDataFrame(rows, USER_SCHEMA), path, version)
+    assert {r.user_id: r.city for r in read_profiles(spark, path).collect()} == {1: "newer", 2: "only"}
+
+
+def test_relative_day_counts_back_and_reaches_the_scan(spark, tmp_path):
+    rows = [action("s", user, f"2024-03-0{user} 8:00:00") for user in (1, 2, 3)]
+    spark.createDataFrame(rows, ACTION_SCHEMA).write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    for as_of in ("2024-03-03", F.lit("2024-03-03").cast("date")):
+        day = filter_relative_day(log, 1, as_of)
+        assert [r.user_id for r in day.collect()] == [2]
+        assert "EqualTo(date,2024-03-02)" in day._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(date," in filter_relative_day(log)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_professions_are_compared_whole(spark):
+    people = spark.createDataFrame([(1, "cook"), (2, "cookery teacher"), (3, None)], "user_id long, professional string")
+    assert [r.user_id for r in filter_professionals(people, ["cook", "baker"]).collect()] == [1]
+
+
+def test_step_counts_need_readable_times(spark):
+    broken = spark.createDataFrame([action("s", 1, "2024-03-01 8:00:00")[:4] + (None,) * 8], ACTION_SCHEMA)
+    with pytest.raises(Exception, match="null or unreadable action_time"):
+        step_length_histogram(session_rollup(broken)).collect()
+
+
+def test_quantiles_are_the_shortest_length_that_reaches_the_share(spark):
+    rows = [action(f"s{n}", 1, f"2024-03-01 8:{m:02d}:{s:02d}") for n in range(100) for m, s in ((0, 0), divmod(n + 1, 60))]
+    found = approx_visit_length_quantiles(spark.createDataFrame(rows, ACTION_SCHEMA)).first()
+    assert tuple(found)[1:] == (100, 50, 90, 99)

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.functions.timeparse import date_or_null
 from visitlens.operators import actions as act
 from visitlens.operators import activity, approx, page_flow, sampling
 from visitlens.operators import counters as cnt
@@ -104,12 +105,13 @@ def filter_time_window(spark: SparkSession, base: str) -> DataFrame:
 def filter_relative_day(spark: SparkSession, base: str) -> DataFrame:
     """Actions that landed the day before the log's latest landing day.
 
-    The as-of day is the latest landing date in the log (a scalar Spark computes), so the job
-    is meaningful on historical data; the operator's own default is the current date.
+    The as-of day is the latest landing date in the log, so the job is meaningful on historical
+    data; the operator's own default is the current date. That one value is fetched first: as a
+    literal, the day then reaches the scan.
     """
     actions = actions_of(spark, base)
-    latest = actions.agg(F.max("date")).scalar()
-    return act.filter_relative_day(actions, days_before=1, as_of=F.to_date(latest))
+    latest = actions.agg(F.max(date_or_null("date"))).first()[0]
+    return act.filter_relative_day(actions, days_before=1, as_of=latest)
 
 
 # --- sessions -------------------------------------------------------------------------------

@@ -141,4 +141,5 @@ def filter_relative_day(
         return actions.where(
             (F.col("date") == F.lit(target.isoformat())) & (date_or_null("date") == F.lit(target))
         )
-    return actions.where(date_or_null("date") == day)
+    # The current date folds to a literal, which pushes down as well.
+    return actions.where((F.col("date") == day.cast("string")) & (date_or_null("date") == day))

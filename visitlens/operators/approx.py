@@ -2,7 +2,8 @@
 
 * Distinct users per day: HyperLogLog++ (`approx_count_distinct`), whose per-task state is a
   few kilobytes regardless of how many users a day has.
-* Duration quantiles per day: the Greenwald-Khanna summary behind `percentile_approx`.
+* Duration quantiles per day: sessions are counted per length first, so at most one row per
+  second of a session's possible length is ranked.
 * Frequent keywords: a mergeable Misra-Gries summary. Each task summarises its partition
   with at most `capacity` counters (vectorised with pandas over Arrow batches); summaries
   are merged by summing per keyword, which keeps the error of every estimate within
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.operators.sessions import session_rollup
@@ -30,21 +31,26 @@ def approx_daily_users(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_visit_length_quantiles(actions: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per session start day: exact session count and approximate p50, p90, p99 of
-    `visit_length`, with rank error about 1/accuracy of the day's sessions."""
-    sessions = session_rollup(actions)
-    q = F.percentile_approx("visit_length", [0.5, 0.9, 0.99], accuracy)
-    return (
-        sessions.groupBy(F.to_date("start_time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("sessions"), q.alias("q"))
-        .select(
-            "day",
-            F.col("sessions").cast("long"),
-            F.col("q")[0].cast("long").alias("p50"),
-            F.col("q")[1].cast("long").alias("p90"),
-            F.col("q")[2].cast("long").alias("p99"),
-        )
+def approx_visit_length_quantiles(actions: DataFrame) -> DataFrame:
+    """Per session start day: the number of sessions and the p50, p90 and p99 of `visit_length`.
+
+    Each quantile is the shortest length that at least that share of the day's sessions don't exceed.
+    """
+    day = Window.partitionBy("day")
+    ranked = (
+        session_rollup(actions)
+        .groupBy(F.to_date("start_time").alias("day"), "visit_length")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("sessions", F.sum("n").over(day))
+        .withColumn("up_to", F.sum("n").over(day.orderBy("visit_length")))
+    )
+
+    def quantile(percent: int):
+        reached = F.col("up_to") * 100 >= F.col("sessions") * percent
+        return F.min(F.when(reached, F.col("visit_length"))).alias(f"p{percent}")
+
+    return ranked.groupBy("day").agg(
+        F.first("sessions").alias("sessions"), quantile(50), quantile(90), quantile(99)
     )
 
 

@@ -50,7 +50,8 @@ def session_rollup(actions: DataFrame) -> DataFrame:
         F.min("user_id").alias("user_id"),
         _keyword_set().alias("search_keywords"),
         _category_set().alias("click_category_ids"),
-        F.count(F.lit(1)).alias("step_length"),
+        # Counting the times, none of which is null, keeps their check in plans that read only this.
+        F.count("t").alias("step_length"),
         F.min("t").alias("start_time"),
         F.max("t").alias("end_time"),
     )

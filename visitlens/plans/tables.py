@@ -3,15 +3,14 @@
 * `materialize_sessions`: the session table of a whole log, partitioned by start day.
 * `load_action_days`: a date-partitioned copy of the log where reloading a day replaces
   that day only (dynamic partition overwrite, so reloads are idempotent).
-* `upsert_session_days`: a session table kept current as landing days arrive. Its state is
-  a table of per-(session, day) partials partitioned by (bucket, day); loading a day
-  replaces that day's partials (idempotent, so reprocessing or restarting never doubles a
-  day) and then rewrites only the session buckets the day touched, by merging their
-  partials. A session spanning days has one row covering all of them.
+* `upsert_session_days`: a session table kept current as landing days arrive. It stores each
+  session's roll-up state per landing day; loading a day replaces that day's folder and touches
+  no other, and reading merges the days, so a session spanning days has one row covering all.
 * `report_tasks_resumable`: reports every valid session task into a report table
   partitioned by task id; tasks already committed are skipped on restart, and a task's
   partition is written atomically, so each task is reported exactly once.
-* `upsert_profiles`: a one-row-per-user profile table, a newer version replacing older.
+* `upsert_profiles`: a one-row-per-user profile table. Each version is stored in its own folder, and
+  reading takes each user's newest.
 """
 
 from __future__ import annotations
@@ -23,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitlens.operators.sessions import merge_partials, session_day_partials, session_rollup
+from visitlens.operators.sessions import (
+    finish_sessions,
+    merge_partials,
+    session_day_partials,
+    session_rollup,
+)
 from visitlens.plans.report import reports_for_tasks, valid_session_tasks
 from visitlens.schemas import (
     ACTION_COLUMNS,
@@ -44,6 +48,8 @@ def materialize_sessions(actions: DataFrame, path: str) -> None:
     A null or unreadable action time fails the job before any file is committed.
     """
     sessions = session_rollup(actions).withColumn("start_day", F.to_date("start_time"))
+    # One day's sessions go to one task, or to several if they are many, not to a file in every task.
+    sessions = sessions.hint("rebalance", "start_day")
     sessions.write.mode("errorifexists").partitionBy("start_day").parquet(path)
 
 
@@ -73,8 +79,6 @@ def read_action_days(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, ACTION_SCHEMA, ACTION_COLUMNS)
 
 
-SESSION_BUCKETS = 16
-
 _PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("session_id", T.StringType()),
@@ -84,65 +88,31 @@ _PARTIAL_SCHEMA = T.StructType(
         T.StructField("step_length", T.LongType()),
         T.StructField("start_time", T.TimestampNTZType()),
         T.StructField("end_time", T.TimestampNTZType()),
-        T.StructField("bucket", T.IntegerType()),
         T.StructField("day", T.DateType()),
     ]
 )
 
-SESSION_TABLE_SCHEMA = T.StructType(
-    SESSION_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())]
-)
-
-
-def session_bucket(buckets: int):
-    # Stable hash bucket of the session id; the null-id group has its own fixed bucket.
-    return F.coalesce(F.pmod(F.xxhash64("session_id"), F.lit(buckets)), F.lit(0)).cast("int")
-
-
-def upsert_session_day(
-    spark: SparkSession,
-    actions: DataFrame,
-    table_path: str,
-    day,
-    buckets: int = SESSION_BUCKETS,
-) -> None:
+def upsert_session_day(spark: SparkSession, actions: DataFrame, table_path: str, day) -> None:
     """Merge one landing day's actions into the session table at `table_path`.
 
     Idempotent: running the same day again, or again after a stop at any point, leaves the
-    same table.
+    same table. Sessions that a corrected day no longer holds leave the table with it.
     """
-    partials_path = f"{table_path.rstrip('/')}/_partials"
-    sessions_path = f"{table_path.rstrip('/')}/sessions"
     text = _as_day(day).isoformat()
-    day_rows = actions.where(F.col("date") == F.lit(text))
-    partials = session_day_partials(day_rows).withColumn("bucket", session_bucket(buckets))
-    overwrite_partitions(
-        partials.select([f.name for f in _PARTIAL_SCHEMA.fields]), partials_path, ["bucket", "day"]
-    )
-    stored = read_partitioned(spark, partials_path, _PARTIAL_SCHEMA)
-    touched = stored.where(F.col("day") == F.lit(_as_day(day))).select("bucket").distinct()
-    affected = stored.join(touched, "bucket", "left_semi")
-    merged = merge_partials(affected, ["bucket"]).select(
-        *SESSION_COLUMNS, "bucket"
-    )
-    overwrite_partitions(merged, sessions_path, ["bucket"])
+    partials = session_day_partials(actions.where(F.col("date") == F.lit(text)))
+    partials.drop("day").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/day={text}")
 
 
 def upsert_session_days(
-    spark: SparkSession,
-    actions: DataFrame,
-    table_path: str,
-    days: Iterable,
-    buckets: int = SESSION_BUCKETS,
+    spark: SparkSession, actions: DataFrame, table_path: str, days: Iterable
 ) -> None:
     for day in days:
-        upsert_session_day(spark, actions, table_path, day, buckets)
+        upsert_session_day(spark, actions, table_path, day)
 
 
 def read_session_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(
-        spark, f"{table_path.rstrip('/')}/sessions", SESSION_TABLE_SCHEMA, SESSION_COLUMNS
-    )
+    """One row per session over all landing days loaded so far."""
+    return finish_sessions(merge_partials(read_partitioned(spark, table_path, _PARTIAL_SCHEMA)))
 
 
 _RESUMABLE_SCHEMA = T.StructType(REPORT_SCHEMA.fields)
@@ -190,44 +160,32 @@ def read_resumable_reports(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 _PROFILE_TABLE_SCHEMA = T.StructType(
-    USER_SCHEMA.fields
-    + [T.StructField("version", T.LongType()), T.StructField("bucket", T.IntegerType())]
+    USER_SCHEMA.fields + [T.StructField("version", T.LongType())]
 )
+_PROFILE_VALUES = [c for c in USER_COLUMNS if c != "user_id"]
 
 
-def upsert_profiles(
-    spark: SparkSession,
-    updates: DataFrame,
-    table_path: str,
-    version: int,
-    buckets: int = 8,
-) -> None:
+def upsert_profiles(spark: SparkSession, updates: DataFrame, table_path: str, version: int) -> None:
     """Merge profile rows into a one-row-per-user table; `version` orders the updates.
 
     Per user the row of the highest version wins; rows of the same version are resolved
-    deterministically (the greatest row in column order), so re-running an update gives
-    the same table. Only the hash buckets holding updated users are rewritten.
+    deterministically (the greatest row in column order). Only the version's own folder is
+    written, so running an update again, also after a stop, gives the same table and never
+    touches profiles that came earlier.
     """
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-    incoming = (
+    one_each = (
         updates.where(F.col("user_id").isNotNull())
-        .select(*USER_COLUMNS)
-        .withColumn("version", F.lit(int(version)).cast("long"))
-        .withColumn("bucket", bucket)
-    )
-    stored = read_partitioned(spark, table_path, _PROFILE_TABLE_SCHEMA)
-    touched = incoming.select("bucket").distinct()
-    candidates = stored.join(touched, "bucket", "left_semi").unionByName(incoming)
-    cols = [c for c in USER_COLUMNS if c != "user_id"]
-    best = candidates.groupBy("bucket", "user_id").agg(
-        F.max(F.struct("version", *cols)).alias("w")
+        .groupBy("user_id")
+        .agg(F.max(F.struct(*_PROFILE_VALUES)).alias("profile"))
+        .select("user_id", "profile.*")
     )
-    merged = best.select("user_id", *[F.col(f"w.{c}").alias(c) for c in cols], "w.version", "bucket")
-    # The merge reads the stored table; cut the lineage with a reliable checkpoint (in the
-    # shared checkpoint folder) before overwriting the partitions it was read from.
-    merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged.select(*USER_COLUMNS, "version", "bucket"), table_path, ["bucket"])
+    one_each.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/version={int(version)}")
 
 
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, _PROFILE_TABLE_SCHEMA, USER_COLUMNS)
+    """The newest profile of every user."""
+    stored = read_partitioned(spark, table_path, _PROFILE_TABLE_SCHEMA)
+    newest = stored.groupBy("user_id").agg(
+        F.max_by(F.struct(*_PROFILE_VALUES), "version").alias("profile")
+    )
+    return newest.select("user_id", "profile.*").select(USER_COLUMNS)

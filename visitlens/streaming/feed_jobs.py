@@ -11,8 +11,8 @@ checkpoint folder, so a stopped query restarts where it left off.
   batch replayed after a failure replaces its earlier attempt instead of adding to it; a
   payload already stored by an earlier batch is dropped with an anti join on its hash.
 * `start_session_rollup`: a stateful `groupBy(session_id)` over the accepted, de-duplicated
-  actions (late ones included); each micro-batch's changed sessions are merged into a
-  session table bucketed by session-id hash, rewriting only the touched buckets.
+  actions (late ones included); each micro-batch's changed sessions are stored in a folder of
+  their own, and reading takes each session's newest row.
 * `start_hourly_counts`: actions, sessions and users per clock hour of action time.
 * `start_session_report`: one task's report row, rewritten after every micro-batch.
 """
@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions.timeparse import date_hour_text, parse_action_time
@@ -34,10 +35,10 @@ from visitlens.schemas import (
     FEED_SCHEMA,
     REPORT_COLUMNS,
     SESSION_COLUMNS,
+    SESSION_SCHEMA,
 )
 from visitlens.sources.feed import FEED_ROW_COLUMNS, action_rows_from_payload, classify
 from visitlens.sources.sinks import overwrite_partitions, path_exists, read_partitioned
-from visitlens.plans.tables import SESSION_TABLE_SCHEMA, session_bucket
 
 
 def feed_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -136,7 +137,6 @@ def start_session_rollup(
     feed: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the session table at `table_path` current as feed actions arrive."""
@@ -152,25 +152,14 @@ def start_session_rollup(
         F.min("t").alias("start_time"),
     )
 
-    def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.select(*SESSION_COLUMNS).withColumn("bucket", session_bucket(buckets))
-        stored = read_partitioned(spark, table_path, SESSION_TABLE_SCHEMA)
-        touched = changed.select("bucket").distinct()
-        in_touched = stored.join(touched, "bucket", "left_semi").alias("s")
-        keys = changed.select("session_id", "bucket").alias("c")
-        # Null-safe match, so the null session-id group is replaced like any other session.
-        kept = in_touched.join(
-            keys,
-            F.col("s.session_id").eqNullSafe(F.col("c.session_id"))
-            & (F.col("s.bucket") == F.col("c.bucket")),
-            "left_anti",
+    def write_changed(changed: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a stop replaces its own rows and no others.
+        changed.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(
+            f"{table_path.rstrip('/')}/batch_id={batch_id}"
         )
-        merged = kept.unionByName(changed).checkpoint(eager=True)
-        overwrite_partitions(merged, table_path, ["bucket"])
 
     writer = (
-        sessions.writeStream.foreachBatch(merge_batch)
+        sessions.writeStream.foreachBatch(write_changed)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("update")
     )
@@ -178,7 +167,13 @@ def start_session_rollup(
 
 
 def read_streamed_sessions(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, SESSION_TABLE_SCHEMA, SESSION_COLUMNS)
+    """The newest row of every session."""
+    schema = T.StructType(SESSION_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    values = [c for c in SESSION_COLUMNS if c != "session_id"]
+    newest = read_partitioned(spark, table_path, schema).groupBy("session_id").agg(
+        F.max_by(F.struct(*values), "batch_id").alias("session")
+    )
+    return newest.select("session_id", "session.*").select(SESSION_COLUMNS)
 
 
 def start_hourly_counts(
