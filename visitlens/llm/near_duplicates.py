@@ -7,7 +7,9 @@ similarity. Documents that agree in a whole band of coordinates are compared wor
 pairs that are similar enough are joined into classes.
 
 Each bucket compares its members with one of them, not with each other, so work follows the number of
-documents, also for a group of copies that holds a third of them. The bands choose different members.
+documents, also for a group of copies that holds a third of them. Every bucket draws its own member.
+Documents that share much boilerplate fill large buckets, in which two near copies may both differ from
+the one drawn. So each pair of neighbouring bands also makes a bucket: there the others rarely follow.
 """
 
 from __future__ import annotations
@@ -71,7 +73,8 @@ def dart_signatures(elements: np.ndarray, document: np.ndarray, documents: int,
 
 
 def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and bucket keys, one for each band in which all coordinates were hit."""
+    """Text numbers and bucket keys, one for each band in which all coordinates were hit, and one for
+    each two such bands in a row."""
     words, offsets = hash_words(texts, PLAIN_WORDS)
     elements, document = weighted_elements(*hash_shingles(words, offsets, SHINGLE_WORDS))
     if not len(elements):
@@ -80,8 +83,10 @@ def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = BAND_ROWS) -> tup
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), grid.shape[:2])
     for row in range(rows):
         keys = mix(keys * np.uint64(31) + grid[:, :, row])
-    text, band = np.nonzero((grid != 0).all(axis=2))
-    return text, keys[text, band].view(np.int64)
+    hit = (grid != 0).all(axis=2)
+    keys = np.hstack([keys, mix(keys * np.uint64(31) + np.roll(keys, -1, axis=1))])
+    text, bucket = np.nonzero(np.hstack([hit, hit & np.roll(hit, -1, axis=1)]))
+    return text, keys[text, bucket].view(np.int64)
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -116,9 +121,9 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     buckets = texts.mapInArrow(throw, "bucket long, node long").checkpoint()
     chosen = (
         buckets.groupBy("bucket")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", F.xxhash64("bucket", "node")).alias("b"))
         .where("low != high")
-        .select("bucket", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("b"))
+        .select("bucket", "b")
     )
     candidates = buckets.join(chosen, "bucket").where("node != b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint()
     nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
