@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import contamination, jobs, near_duplicates, repeated_lines, toxicity
+from visitlens.llm.arrow import in_small_batches
 from visitlens.runtime import work_dir
 
 
@@ -22,7 +23,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and the documents of which nothing else is left."""
-    cleaned = repeated_lines.without_repeated_lines(docs)
+    cleaned = repeated_lines.without_repeated_lines(in_small_batches(docs))
     changed = F.col("_lines_removed").isNotNull()
     cleaned = cleaned.where(~changed | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
@@ -33,7 +34,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of copies and near copies."""
-    return near_duplicates.one_of_each(docs)
+    return near_duplicates.one_of_each(in_small_batches(docs))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens."""
-    return jobs.pack_documents(docs)
+    return jobs.pack_documents(in_small_batches(docs))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ import corpus_pipeline
 from visitlens.llm import (
     backoff_model, contamination, grammar, jobs, likelihood_ratio, near_duplicates, packing, repeated_lines, sharding, toxicity,
 )
+from visitlens.llm.arrow import slices
 from visitlens.llm.subwords import Subwords
 
 ODD = [None, "", " ", "\n\n", "one", "one", "tab\tand  spaces\n", "é ü 日本 🙂", "a b " * 3000]
@@ -31,6 +33,17 @@ def vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.mark.parametrize("rows", [1, 3, 100])
+def test_slices_hold_all_rows_within_their_limits(rows):
+    texts = [None, "", "abc", "d" * 50, "ef", None, "g", "hij", "k" * 9, ""] * 3
+    given = [pa.record_batch([pa.array(texts[at : at + rows], pa.string())], names=["text"]) for at in range(0, len(texts), rows)]
+    found = [s.column("text").to_pylist() for s in slices([given[0].slice(0, 0), *given], size=10, rows=4)]
+    assert [t for part in found for t in part] == texts and found == [
+        s.column("text").to_pylist() for s in slices([pa.record_batch([pa.array(texts)], names=["text"])], size=10, rows=4)
+    ]
+    assert all(len(part) <= 4 and (len(part) == 1 or sum(len(t or "") for t in part) <= 10) for part in found)
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_word_by_word_ids_equal_those_of_the_whole_text(name):
     from tokenizers import Tokenizer

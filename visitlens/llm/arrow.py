@@ -7,21 +7,42 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES, SLICE_ROWS = 8 << 20, 8192
+#: What Spark hands to Python at a time. Its own default of 10,000 rows makes buffers of whole texts, in the
+#: executor and in each worker, that take more memory than the work itself.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows; from here on their session keeps to `BATCH_LIMITS`."""
+    for name, limit in BATCH_LIMITS.items():
+        documents.sparkSession.conf.set(name, limit)
+    return documents
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `rows` rows and about `size` bytes of text, or one longer
-    text: a task's memory then follows its longest text, not the rows that Spark puts into a batch."""
+    """Deal the rows of all batches into new ones of at most `rows` rows and about `size` bytes of text, or
+    one longer text: a task's memory then follows its longest text, and its results don't depend on how
+    many rows Spark puts into a batch."""
+    held, held_bytes, held_rows = [], 0, 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
         sizes = np.asarray(pc.binary_length(batch.column("text")).fill_null(0), dtype=np.int64)
-        part = np.cumsum(sizes) // size + np.arange(len(sizes)) // rows
-        cuts = sorted({0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows})
-        for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+        ends, start = np.cumsum(sizes), 0
+        while start < batch.num_rows:
+            before = int(ends[start] - sizes[start])
+            fits = int(np.searchsorted(ends, before + size - held_bytes, "right")) - start
+            count = min(fits, rows - held_rows)
+            if count > 0 or not held:
+                count = max(count, 1)
+                held.append(batch.slice(start, count))
+                held_bytes, held_rows, start = held_bytes + int(ends[start + count - 1]) - before, held_rows + count, start + count
+            if start < batch.num_rows:  # the next row doesn't fit
+                yield pa.concat_batches(held)
+                held, held_bytes, held_rows = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,7 @@ from visitlens.llm import (
     sharding,
     toxicity,
 )
+from visitlens.llm.arrow import in_small_batches
 from visitlens.llm.calibration import training_sample
 from visitlens.runtime import ensure_checkpoint_dir, work_dir
 
@@ -35,7 +36,7 @@ SHARDS = 40
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return spark.read.parquet(f"{tables}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{tables}/{name}.parquet"))
 
 
 def id_remainder(divisor: int) -> Column:

@@ -114,7 +114,7 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     """
 
     def throw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=2 << 20, rows=1024):  # each document has hundreds of darts
+        for batch in slices(batches, size=1 << 20, rows=1024):  # each document has hundreds of darts
             text, keys = band_keys(batch.column("text"))
             yield pa.record_batch([pa.array(keys), batch.column("node").take(pa.array(text))], names=["bucket", "node"])
 
