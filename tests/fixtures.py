@@ -20,8 +20,8 @@ def action(session, user, time, keyword=None, category=None, date=None, page=1):
 # Made-up actions covering substring keywords, category 0, a midnight crossing, an
 # unknown user and a zero-second session.
 ACTIONS = [
-    action("s1", 1, "2024-01-01 9:59:58", keyword="青花瓷茶壶"),
-    action("s1", 1, "2024-01-01 10:00:01", keyword="茶壶"),
+    action("s1", 1, "2024-01-01 9:59:58", keyword="折叠雨伞"),
+    action("s1", 1, "2024-01-01 10:00:01", keyword="雨伞"),
     action("s1", 1, "2024-01-01 10:00:00", category=12),
     action("s1", 1, "2024-01-01 10:00:00", category=1),
     action("s2", 2, "2024-01-01 12:00:00", keyword=""),
@@ -43,7 +43,7 @@ TASKS = [
     task(2, '{"startDate": ["2024-01-01"], "endDate": ["2024-01-01"]}'),
     task(3, "{" + BOTH_DAYS + ', "startAge": ["0"], "endAge": ["35"]}'),
     task(4, "{" + BOTH_DAYS + ', "startAge": ["30"]}'),
-    task(5, "{" + BOTH_DAYS + ', "keywords": ["茶壶"]}'),
+    task(5, "{" + BOTH_DAYS + ', "keywords": ["雨伞"]}'),
     task(6, "{" + BOTH_DAYS + ', "keywords": ["a=b"]}'),
     task(7, "{" + BOTH_DAYS + ', "categoryIds": ["1"]}'),
     task(8, "{" + BOTH_DAYS + ', "categoryIds": ["0"]}'),

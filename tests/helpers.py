@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["user_visit_action", "user_info", "task", "action_feed"]
+TABLES = ["user_visit_action", "user_info", "task", "action_feed", "profile_change"]
 REPO = Path(__file__).resolve().parents[1]
 
 

@@ -41,7 +41,7 @@ def test_rollup_values(spark):
     assert (rows["s3"]["visit_length"], rows["s3"]["step_length"]) == (61, 2)
     assert (rows["s5"]["visit_length"], rows["s5"]["step_length"]) == (1800, 2)
     # True sets: a keyword inside another and category 1 next to 12 are both kept.
-    assert rows["s1"]["search_keywords"] == sorted(["青花瓷茶壶", "茶壶"])
+    assert rows["s1"]["search_keywords"] == sorted(["折叠雨伞", "雨伞"])
     assert rows["s1"]["click_category_ids"] == [1, 12]
     assert rows["s2"]["search_keywords"] == []
     assert rows["s3"]["click_category_ids"] == [0]

@@ -24,13 +24,14 @@ from visitlens.operators import filters as flt
 from visitlens.operators import sessions as ses
 from visitlens.operators.criteria import criteria_for_task, decode_task_params
 from visitlens.operators.enrich import enrich_sessions as _enrich
+from visitlens.operators.enrich import session_profile_as_of as _profile_as_of
 from visitlens.operators.enrich import unmatched_sessions as unmatched
 from visitlens.plans import report as rep
 from visitlens.plans import tables as tbl
 from visitlens.runtime import work_dir
 from visitlens.sources import feed, sinks
 from visitlens.sources.tables import scan_actions as _scan_actions
-from visitlens.sources.tables import scan_feed, scan_tasks
+from visitlens.sources.tables import scan_feed, scan_profile_changes, scan_tasks
 from visitlens.sources.tables import scan_users as _scan_users
 
 # Default parameters of the runnable jobs.
@@ -297,6 +298,21 @@ def category_top10(spark: SparkSession, base: str) -> DataFrame:
     return activity.category_top10(activity.category_action_counts(actions_of(spark, base)))
 
 
+def category_purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions that clicked, then ordered, then paid for each category: where buyers are lost."""
+    return activity.category_purchase_funnel(actions_of(spark, base))
+
+
+def products_ordered_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that share orders, for cross-selling."""
+    return activity.products_ordered_together(actions_of(spark, base))
+
+
+def session_profile_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each session with the profile its user had then, from the history in `profile_change`."""
+    return _profile_as_of(sessions_of(spark, base), scan_profile_changes(spark, table(base, "profile_change")))
+
+
 def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
     """The ten sessions with the most clicks in each of the ten top-ranked categories."""
     actions = actions_of(spark, base)

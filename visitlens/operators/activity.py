@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.lists import is_integer_text
-from visitlens.functions.timeparse import date_hour_text, parse_action_time
+from visitlens.functions.timeparse import date_hour_text, parse_action_time, try_parse_action_time
 
 
 def with_date_hour(actions: DataFrame) -> DataFrame:
@@ -169,3 +169,60 @@ def top_search_keywords(actions: DataFrame, k: int = 10) -> DataFrame:
     """The k keywords searched in the most sessions; ties by keyword in binary order."""
     order = [F.col("sessions").desc(), F.col("keyword").asc()]
     return ranked(keyword_sessions(actions), order, k).select("rank", "keyword", "sessions")
+
+
+def category_purchase_funnel(actions: DataFrame) -> DataFrame:
+    """Per clicked category: the sessions that clicked it, those of them that then ordered it, and those
+    that then paid for it.
+
+    An order counts from the session's first click on the category on, a payment from the first such
+    order on; steps within one second are in order. Rows without a session or a readable time are left out.
+    """
+    typed = actions.where(F.col("session_id").isNotNull()).withColumn("t", try_parse_action_time("action_time"))
+
+    def step_events(ids: Column, kind: int) -> Column:
+        found = F.transform(ids, lambda x: F.struct(x.alias("categoryid"), F.lit(kind).alias("step")))
+        return F.coalesce(found, F.array().cast("array<struct<categoryid:bigint,step:int>>"))
+
+    events = F.concat(
+        step_events(F.array_compact(F.array("click_category_id")), 0),
+        step_events(category_tokens(F.col("order_category_ids")), 1),
+        step_events(category_tokens(F.col("pay_category_ids")), 2),
+    )
+    together = Window.partitionBy("session_id", "categoryid")
+    step, t = F.col("step"), F.col("t")
+    return (
+        typed.where(t.isNotNull())
+        .select("session_id", "t", F.inline(events))
+        .withColumn("clicked", F.min(F.when(step == 0, t)).over(together))
+        .where(F.col("clicked").isNotNull())
+        .withColumn("ordered", F.min(F.when((step == 1) & (t >= F.col("clicked")), t)).over(together))
+        .groupBy("session_id", "categoryid")
+        .agg(F.max("ordered").alias("ordered"), F.max(F.when((step == 2) & (t >= F.col("ordered")), t)).alias("paid"))
+        .groupBy("categoryid")
+        .agg(
+            F.count("*").alias("clicked_sessions"),
+            F.count("ordered").alias("ordered_sessions"),
+            F.count("paid").alias("paid_sessions"),
+        )
+    )
+
+
+def products_ordered_together(actions: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with the orders that list both, and each of them.
+
+    Every row that lists a product is an order. Pairs are made within the row's list and counted before
+    the shuffle, so no product's orders ever meet in one task.
+    """
+    orders = actions.select(F.array_sort(category_tokens(F.col("order_product_ids"))).alias("ids"))
+    single = orders.select(F.explode("ids").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+    ids = F.col("ids")
+    after = lambda a, at: F.transform(F.slice(ids, at + 2, F.size(ids)), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))
+    pairs = orders.where(F.size(ids) > 1).select(F.inline(F.flatten(F.transform(ids, after))))
+    return (
+        pairs.groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_both"))
+        .join(single.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(single.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
+    )

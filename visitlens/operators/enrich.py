@@ -10,7 +10,7 @@ crawler account owning many sessions) across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.schemas import ENRICHED_COLUMNS, PROFILE_COLUMNS, SESSION_COLUMNS
@@ -45,3 +45,23 @@ def unmatched_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
     )
     cols = ["session_id", "user_id", "reason", "step_length", "visit_length"]
     return null_user.select(cols).unionByName(no_profile.select(cols))
+
+
+def session_profile_as_of(sessions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each session with the profile that its user had when it started; nulls where there was none.
+
+    `changes` holds whole profiles as saved at `updated_at`; of several saved at once the greatest
+    change_id counts. Each change becomes the span until its user's next one, so a session meets one row.
+    """
+    values = ["change_id", "updated_at", *PROFILE_COLUMNS]
+    saved = (
+        changes.where(F.col("user_id").isNotNull() & F.col("updated_at").isNotNull())
+        .groupBy("user_id", "updated_at")
+        .agg(F.max(F.struct("change_id", *PROFILE_COLUMNS)).alias("profile"))
+        .select("user_id", "updated_at", "profile.*")
+    )
+    following = F.lead("updated_at").over(Window.partitionBy("user_id").orderBy("updated_at"))
+    spans = saved.withColumn("_until", following).withColumnRenamed("user_id", "_user")
+    start = F.col("start_time")
+    held = (F.col("user_id") == F.col("_user")) & (start >= F.col("updated_at")) & (F.col("_until").isNull() | (start < F.col("_until")))
+    return sessions.join(spans, held, "left").select("session_id", "user_id", "start_time", "visit_length", "step_length", *values)

@@ -41,6 +41,18 @@ USER_SCHEMA = T.StructType(
 USER_COLUMNS = [f.name for f in USER_SCHEMA.fields]
 PROFILE_COLUMNS = ["age", "professional", "city", "sex"]
 
+PROFILE_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("professional", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("sex", T.StringType()),
+    ]
+)
+
 TASK_SCHEMA = T.StructType(
     [
         T.StructField("task_id", T.LongType()),

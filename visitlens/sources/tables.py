@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from visitlens.schemas import (
     ACTION_SCHEMA,
     FEED_SCHEMA,
+    PROFILE_CHANGE_SCHEMA,
     TASK_SCHEMA,
     USER_SCHEMA,
 )
@@ -89,6 +90,11 @@ def scan_users(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return bind(load(spark, source), USER_SCHEMA, "user_info")
 
 
+def scan_profile_changes(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Every saved version of the user profiles, with its time."""
+    return bind(load(spark, source), PROFILE_CHANGE_SCHEMA, "profile_change")
+
+
 def scan_tasks(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The task control table with its eight columns."""
     return bind(load(spark, source), TASK_SCHEMA, "task")
