@@ -151,6 +151,15 @@ def test_near_copies_among_documents_that_share_boilerplate(documents):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_near_copies_in_a_crowd_of_similar_documents(documents):
+    shared, texts = prose(0, 900), []
+    for pair in range(250):
+        own = prose(pair + 1, 160).split()
+        texts += [" ".join([shared, *own]), " ".join([shared, *own[:100], *prose(pair + 1000, 60).split()])]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(documents(*texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_reordered_benchmark_passages_are_found(spark, documents):
     item, other = prose(1, 40).split(), prose(2, 40)
     docs = documents(*ODD, " ".join([*item[20:], "between", *item[:20]]).upper(), prose(3, 500) + " " + other, " ".join(item[:15]))

@@ -6,10 +6,11 @@ the signature there. Two documents agree at a coordinate with the probability of
 similarity. Documents that agree in a whole band of coordinates are compared word for word, and the
 pairs that are similar enough are joined into classes.
 
-Each bucket compares its members with one of them, not with each other, so work follows the number of
-documents, also for a group of copies that holds a third of them. Every bucket draws its own member.
+Each bucket first compares its members with one of them, not with each other, so work follows the number
+of documents, also for a group of copies that holds a third of them. Every bucket draws its own member.
 Documents that share much boilerplate fill large buckets, in which two near copies may both differ from
-the one drawn. So each pair of neighbouring bands also makes a bucket: there the others rarely follow.
+the one drawn. So where a bucket's other members are not all linked yet, they meet again by their rarest
+runs of words: two texts that are similar enough always share one of those, and boilerplate is not rare.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -35,15 +36,16 @@ _RANK_BITS = 40
 _DART_COUNTS = np.minimum(np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 14)])) * 2.0**64, 2.0**64 - 2048).astype(np.uint64)
 
 
-def weighted_elements(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of each shingle as an element of its own, and its document: a shingle that
-    occurs three times has the elements 1 to 3 of its weight. Takes up to 16,384 documents."""
+def weighted_elements(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each occurrence of each shingle as an element of its own, its document, and whether it is the
+    first: a shingle that occurs three times has the elements 1 to 3 of its weight. Takes up to 16,384
+    documents."""
     document = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
     ordered = np.sort(document << np.uint64(50) | shingles >> np.uint64(14))
     new = np.diff(ordered, prepend=~ordered[:1]) != 0
     occurrence = np.arange(len(ordered)) - np.maximum.accumulate(np.where(new, np.arange(len(ordered)), 0))
     shingle = ordered & np.uint64((1 << 50) - 1)
-    return mix(shingle + mix(occurrence.astype(np.uint64))), (ordered >> np.uint64(50)).astype(np.int64)
+    return mix(shingle + mix(occurrence.astype(np.uint64))), (ordered >> np.uint64(50)).astype(np.int64), occurrence == 0
 
 
 def dart_signatures(elements: np.ndarray, document: np.ndarray, documents: int, size: int) -> np.ndarray:
@@ -73,19 +75,16 @@ def dart_signatures(elements: np.ndarray, document: np.ndarray, documents: int,
 
 
 def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and bucket keys, one for each band in which all coordinates were hit, and one for
-    each two such bands in a row."""
+    """Text numbers and bucket keys, one for each band in which all coordinates were hit."""
     words, offsets = hash_words(texts, PLAIN_WORDS)
-    elements, document = weighted_elements(*hash_shingles(words, offsets, SHINGLE_WORDS))
+    elements, document, _ = weighted_elements(*hash_shingles(words, offsets, SHINGLE_WORDS))
     if not len(elements):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     grid = dart_signatures(elements, document, len(texts), bands * rows).reshape(len(texts), bands, rows)
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), grid.shape[:2])
     for row in range(rows):
         keys = mix(keys * np.uint64(31) + grid[:, :, row])
-    hit = (grid != 0).all(axis=2)
-    keys = np.hstack([keys, mix(keys * np.uint64(31) + np.roll(keys, -1, axis=1))])
-    text, bucket = np.nonzero(np.hstack([hit, hit & np.roll(hit, -1, axis=1)]))
+    text, bucket = np.nonzero((grid != 0).all(axis=2))
     return text, keys[text, bucket].view(np.int64)
 
 
@@ -107,8 +106,66 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return found
 
 
+def similar_among(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs `a`, `b` whose texts are at least 0.8 similar."""
+    nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
+    wanted = texts.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+
+    @F.pandas_udf(DoubleType())
+    def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series(similarities(pa.array(left, pa.string()), pa.array(right, pa.string())))
+
+    return (
+        candidates.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+        .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+        .where(similarity("left", "right") >= SIMILARITY)
+        .select("a", "b")
+    )
+
+
+def sharing_rare_runs(texts: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` of texts with different roots, among them all that are at least 0.8 similar.
+
+    `texts` has `node`, `root` and `text`, one row per node. This is a prefix filter: put the elements of
+    all texts into one order. If two texts of m <= n elements are 0.8 similar, the first element that they
+    share is among the first m // 9 + 1 of the smaller and the first n // 5 + 1 of the larger. Elements that
+    only one root has come first in the order, as they make no pair, then the others from rare to common.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=1 << 20, rows=1024):
+            shingles = hash_shingles(*hash_words(batch.column("text"), PLAIN_WORDS), SHINGLE_WORDS)
+            elements, document, first = weighted_elements(*shingles)
+            weight, distinct = np.bincount(document, minlength=len(batch)), np.bincount(document[first], minlength=len(batch))
+            columns = [batch.column("node").take(pa.array(document)), batch.column("root").take(pa.array(document)), pa.array(elements.view(np.int64))]
+            columns += [pa.array(first), pa.array(weight[document]), pa.array(distinct[document])]
+            yield pa.record_batch(columns, names=["node", "root", "element", "first", "weight", "distinct"])
+
+    elements = texts.mapInArrow(spread, "node long, root long, element long, first boolean, weight long, distinct long").checkpoint()
+    common = elements.groupBy("element").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
+    placed = elements.join(common.where("low != high").select("element", "texts"), "element")
+    # Similarity counts runs of words once or as often as they occur, so a text has two prefixes.
+    order = Window.partitionBy("node").orderBy("texts", "element")
+    both = placed.select("*", F.count("*").over(order).alias("nth"), F.count(F.when(F.col("first"), 1)).over(order).alias("nth_first"))
+    whole = Window.partitionBy("node")
+    both = both.select("*", F.count("*").over(whole).alias("known"), F.count(F.when(F.col("first"), 1)).over(whole).alias("known_first"))
+
+    def within(share: int) -> Column:
+        by_weight = F.expr(f"weight - known + nth <= weight div {share} + 1")
+        return by_weight | F.expr(f"first and distinct - known_first + nth_first <= distinct div {share} + 1")
+
+    prefixes = both.where(within(5)).select("element", "root", "node", within(9).alias("short")).checkpoint()
+    short = prefixes.where("short").select("element", F.col("root").alias("root_a"), F.col("node").alias("a"))
+    long = prefixes.select("element", F.col("root").alias("root_b"), F.col("node").alias("b"))
+    # Roots meet before their texts do, so texts of one large root never meet each other.
+    roots = short.select("element", "root_a").distinct().join(long.select("element", "root_b").distinct(), "element").where("root_a != root_b")
+    pairs = roots.join(short, ["element", "root_a"]).join(long, ["element", "root_b"])
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def similar_pairs(texts: DataFrame) -> DataFrame:
-    """Links `a`, `b` between different texts that share a bucket and are at least 0.8 similar.
+    """Links `a`, `b` that join all different texts which share a bucket and are at least 0.8 similar,
+    directly or through others.
 
     `texts` has `node` (a hash of the text) and `text`; copies may repeat.
     """
@@ -125,20 +182,18 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
         .where("low != high")
         .select("bucket", "b")
     )
-    candidates = buckets.join(chosen, "bucket").where("node != b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint()
-    nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
-    wanted = texts.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
-
-    @F.pandas_udf(DoubleType())
-    def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(similarities(pa.array(left, pa.string()), pa.array(right, pa.string())))
-
-    return (
-        candidates.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-        .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-        .where(similarity("left", "right") >= SIMILARITY)
-        .select("a", "b")
-    )
+    compared = buckets.join(chosen, "bucket").where("node != b").checkpoint()
+    candidates = compared.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint()
+    roots = connected_components(similar_among(candidates, texts)).checkpoint()
+    links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+    rest = compared.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+    unsettled = rest.join(mixed, "bucket", "left_semi").select("node", "root").distinct().checkpoint()
+    if unsettled.isEmpty():
+        return links
+    again = texts.join(unsettled, "node").groupBy("node", "root").agg(F.first("text").alias("text"))
+    return links.union(similar_among(sharing_rare_runs(again).checkpoint(), texts))
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
