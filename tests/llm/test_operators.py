@@ -160,6 +160,12 @@ def test_near_copies_in_a_crowd_of_similar_documents(documents):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_a_text_is_a_near_copy_of_its_own_repetition(documents):
+    texts = [" ".join([prose(seed, 300)] * times) for seed in range(20) for times in (1, 3, 8)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(documents(*texts)).collect()}
+    assert found == {i: i - i % 3 for i in range(len(texts))}
+
+
 def test_reordered_benchmark_passages_are_found(spark, documents):
     item, other = prose(1, 40).split(), prose(2, 40)
     docs = documents(*ODD, " ".join([*item[20:], "between", *item[:20]]).upper(), prose(3, 500) + " " + other, " ".join(item[:15]))

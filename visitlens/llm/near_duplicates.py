@@ -75,17 +75,26 @@ def dart_signatures(elements: np.ndarray, document: np.ndarray, documents: int,
 
 
 def band_keys(texts: pa.Array, bands: int = BANDS, rows: int = BAND_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and bucket keys, one for each band in which all coordinates were hit."""
+    """Text numbers and bucket keys, one for each band in which all coordinates were hit.
+
+    A text that repeats runs of words also has the buckets of their first occurrences alone, where it
+    meets texts that have the same runs in other numbers.
+    """
     words, offsets = hash_words(texts, PLAIN_WORDS)
-    elements, document, _ = weighted_elements(*hash_shingles(words, offsets, SHINGLE_WORDS))
+    elements, document, first = weighted_elements(*hash_shingles(words, offsets, SHINGLE_WORDS))
     if not len(elements):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    grid = dart_signatures(elements, document, len(texts), bands * rows).reshape(len(texts), bands, rows)
+    repeating = np.unique(document[~first])
+    once = first & np.isin(document, repeating)
+    elements = np.concatenate([elements, elements[once]])
+    document = np.concatenate([document, len(texts) + np.searchsorted(repeating, document[once])])
+    owner = np.concatenate([np.arange(len(texts)), repeating])
+    grid = dart_signatures(elements, document, len(owner), bands * rows).reshape(len(owner), bands, rows)
     keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), grid.shape[:2])
     for row in range(rows):
         keys = mix(keys * np.uint64(31) + grid[:, :, row])
-    text, bucket = np.nonzero((grid != 0).all(axis=2))
-    return text, keys[text, bucket].view(np.int64)
+    row, bucket = np.nonzero((grid != 0).all(axis=2))
+    return owner[row], keys[row, bucket].view(np.int64)
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
