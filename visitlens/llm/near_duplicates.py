@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -136,9 +136,10 @@ def sharing_rare_runs(texts: DataFrame) -> DataFrame:
     """Pairs `a`, `b` of texts with different roots, among them all that are at least 0.8 similar.
 
     `texts` has `node`, `root` and `text`, one row per node. This is a prefix filter: put the elements of
-    all texts into one order. If two texts of m <= n elements are 0.8 similar, the first element that they
-    share is among the first m // 9 + 1 of the smaller and the first n // 5 + 1 of the larger. Elements that
-    only one root has come first in the order, as they make no pair, then the others from rare to common.
+    all texts into one order. Two texts of m and n elements that are 0.8 similar share at least 4/9 (m + n),
+    so each has as many from the first shared one on: where i elements stand before it in the text of m,
+    5 m - 9 i >= 4 n. Elements that only one root has come first in the order, as they make no pair, then
+    the others from rare to common.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,17 +160,23 @@ def sharing_rare_runs(texts: DataFrame) -> DataFrame:
     whole = Window.partitionBy("node")
     both = both.select("*", F.count("*").over(whole).alias("known"), F.count(F.when(F.col("first"), 1)).over(whole).alias("known_first"))
 
-    def within(share: int) -> Column:
-        by_weight = F.expr(f"weight - known + nth <= weight div {share} + 1")
-        return by_weight | F.expr(f"first and distinct - known_first + nth_first <= distinct div {share} + 1")
+    room = F.expr("5 * weight - 9 * (weight - known + nth - 1)")
+    room_first = F.when(F.col("first"), F.expr("5 * distinct - 9 * (distinct - known_first + nth_first - 1)")).otherwise(-1)
+    prefixes = both.select("element", "root", "node", "weight", "distinct", room.alias("room"), room_first.alias("room_first"))
+    # The larger text's size is at most 5/4 of the smaller's, so less room than for 4/5 of a text's own size fits none.
+    prefixes = prefixes.where("5 * room >= 16 * weight or 5 * room_first >= 16 * distinct").checkpoint()
 
-    prefixes = both.where(within(5)).select("element", "root", "node", within(9).alias("short")).checkpoint()
-    short = prefixes.where("short").select("element", F.col("root").alias("root_a"), F.col("node").alias("a"))
-    long = prefixes.select("element", F.col("root").alias("root_b"), F.col("node").alias("b"))
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("element", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "element"])
+
+    fits = F.expr("room_a >= 4 * weight_b and room_b >= 4 * weight_a or room_first_a >= 4 * distinct_b and room_first_b >= 4 * distinct_a")
     # Roots meet before their texts do, so texts of one large root never meet each other.
-    roots = short.select("element", "root_a").distinct().join(long.select("element", "root_b").distinct(), "element").where("root_a != root_b")
-    pairs = roots.join(short, ["element", "root_a"]).join(long, ["element", "root_b"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    most, least = ([f(c).alias(c) for c in names] for f, names in ((F.max, ("room", "room_first")), (F.min, ("weight", "distinct"))))
+    groups = prefixes.groupBy("element", "root").agg(*most, *least)
+    roots = side(groups, "a").join(side(groups, "b"), "element").where(F.col("root_a") < F.col("root_b")).where(fits)
+    pairs = roots.select("element", "root_a", "root_b").join(side(prefixes, "a"), ["element", "root_a"])
+    pairs = pairs.join(side(prefixes, "b"), ["element", "root_b"]).where(fits)
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def similar_pairs(texts: DataFrame) -> DataFrame:
