@@ -166,6 +166,12 @@ def test_a_text_is_a_near_copy_of_its_own_repetition(documents):
     assert found == {i: i - i % 3 for i in range(len(texts))}
 
 
+def test_different_texts_without_ids_or_with_equal_ids_all_stay(documents):
+    texts = [prose(seed) for seed in range(6)]
+    kept = near_duplicates.one_of_each(documents(*texts, texts[0], ids=[None, None, 5, 5, 7, 8, 9]))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_reordered_benchmark_passages_are_found(spark, documents):
     item, other = prose(1, 40).split(), prose(2, 40)
     docs = documents(*ODD, " ".join([*item[20:], "between", *item[:20]]).upper(), prose(3, 500) + " " + other, " ".join(item[:15]))

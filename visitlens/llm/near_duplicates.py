@@ -212,6 +212,15 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     return links.union(similar_among(sharing_rare_runs(again).checkpoint(), texts))
 
 
+def _with_roots(documents: DataFrame) -> DataFrame:
+    """doc_id, `node` (a hash of the text) and `root`, the smallest node that copies and near copies
+    link to it; both are null for a null text."""
+    nodes = documents.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"), "text")
+    roots = connected_components(similar_pairs(nodes.where("node is not null").select("node", "text")))
+    placed = nodes.select("doc_id", "node").join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
+    return placed.checkpoint()
+
+
 def duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, `node` (a hash of its text) and class_id, the smallest doc_id
     among the documents that are linked to it by copies and near copies.
@@ -219,10 +228,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     Equal texts always share a class, empty ones included. A null text is in a class of its own
     (`node` is null), also where its doc_id repeats.
     """
-    nodes = documents.select("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("node"), "text")
-    roots = connected_components(similar_pairs(nodes.where("node is not null").select("node", "text")))
-    placed = nodes.select("doc_id", "node").join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
-    placed = placed.checkpoint()
+    placed = _with_roots(documents)
     classes = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return placed.join(classes, "root", "left").select("doc_id", "node", F.coalesce("class_id", "doc_id").alias("class_id"))
 
@@ -230,8 +236,8 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without copies and near copies: of each class the one with the smallest doc_id
     stays, with all its columns. Rows with null texts all stay."""
-    classes = duplicate_classes(documents).where("node is not null")
-    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "node")).alias("kept")).select("kept.*")
+    placed = _with_roots(documents).where("node is not null")
+    first = placed.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("kept")).select("kept.*")
     same = [documents["doc_id"].eqNullSafe(first["doc_id"]), F.xxhash64(documents["text"]) == first["node"]]
     kept = documents.where(F.col("text").isNotNull()).join(first, same, "left_semi")
     return kept.dropDuplicates(["doc_id", "text"]).union(documents.where(F.col("text").isNull()))
