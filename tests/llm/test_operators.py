@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from visitlens.llm import (
-    backoff_model, contamination, grammar, jobs, likelihood_ratio, near_duplicates, packing, repeated_lines, sharding, toxicity,
+    backoff_model, compression, contamination, grammar, jobs, likelihood_ratio, near_duplicates, packing, repeated_lines, sharding, toxicity,
 )
 from visitlens.llm.arrow import slices
 from visitlens.llm.subwords import Subwords
@@ -265,6 +265,17 @@ def test_classifiers_on_held_out_documents(spark, data_dir, job, label):
     assert known.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > 0.95
 
 
+def test_dictionaries_learn_from_all_parts_of_long_texts():
+    def told(kind, seed, words):
+        return prose(seed, words, 300).replace("w", kind)
+
+    labels = [n // 2 % 2 for n in range(160)]
+    texts = [prose(n, 2500) + " " + told("good" if label else "bad", n, 4000) for n, label in enumerate(labels)]
+    classifier = compression.train(texts, labels)
+    assert min(classifier.scores(told("good", n, 200) for n in range(900, 920))) > 0.5
+    assert max(classifier.scores(told("bad", n, 200) for n in range(900, 920))) < 0.5
+
+
 def test_pipeline_stages_take_odd_documents(spark, documents, data_dir):
     docs = documents(*ODD, *(prose(i, 80) for i in range(5)), prose(1, 80))
     for name, stage in corpus_pipeline.STAGES:

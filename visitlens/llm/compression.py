@@ -7,6 +7,7 @@ logistic curve. Texts are compressed in blocks, so every part of a long text cou
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import DoubleType
 from visitlens.llm.calibration import fit_logistic
 
 BLOCK_BYTES = 2048
+#: Blocks of each labelled text that a dictionary learns from.
+SAMPLE_BLOCKS = 4
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 #: Evens out the difference for texts of a few words.
@@ -32,6 +35,17 @@ def _blocks(text: str | None) -> Iterator[bytes]:
     return (data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES))
 
 
+def _sample_blocks(text: str | None) -> list[bytes]:
+    """One block from each quarter of the text, at a place drawn by its content; all blocks of a short
+    text. So no long text fills a dictionary by itself, and every part of it can count."""
+    blocks = list(_blocks(text))
+    if len(blocks) <= SAMPLE_BLOCKS:
+        return blocks
+    draw = zlib.crc32(b"".join(blocks))
+    edges = [len(blocks) * part // SAMPLE_BLOCKS for part in range(SAMPLE_BLOCKS + 1)]
+    return [blocks[a + draw % (b - a)] for a, b in zip(edges, edges[1:])]
+
+
 @dataclass(frozen=True)
 class CompressionClassifier:
     """Two dictionaries and the curve that turns the difference in size into a probability."""
@@ -76,8 +90,7 @@ def train(texts: list[str | None], labels: list[int]) -> CompressionClassifier:
     import zstandard
 
     def dictionary(kind: int) -> bytes:
-        # The first blocks of each text: no long text fills the dictionary by itself.
-        samples = [block for text, label in zip(texts[::2], labels[::2]) if label == kind for block in list(_blocks(text))[:4]]
+        samples = [block for text, label in zip(texts[::2], labels[::2]) if label == kind for block in _sample_blocks(text)]
         size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
         try:
             return zstandard.train_dictionary(size, samples).as_bytes()
