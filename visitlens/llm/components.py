@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.stored import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node of the component of each linked node, as columns `node` and `root`.
 
     `links` has columns `a` and `b` of one orderable type. Each round maps every node to its smallest
     neighbour and contracts the graph, so a star takes one round and a chain a logarithmic number.
-    Each round is written to the checkpoint folder; nothing is gathered on the driver. Nulls are
+    Each round is written below the checkpoint folder; nothing is gathered on the driver. Nulls are
     ignored, and an empty graph gives no rows.
     """
     edges = links.select("a", "b").where("a != b")
     rounds = []
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root")).checkpoint()
+        nearest = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
+        nearest = stored(nearest, "components")
         rounds.append(nearest)
-        edges = (
+        edges = stored(
             edges.join(nearest.select(F.col("node").alias("a"), F.col("root").alias("from")), "a")
             .join(nearest.select(F.col("node").alias("b"), F.col("root").alias("to")), "b")
             .where(F.col("from") != F.col("to"))
             .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b"))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            "components",
         )
         if edges.isEmpty():
             break

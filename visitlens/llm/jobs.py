@@ -19,8 +19,11 @@ from visitlens.llm import (
     likelihood_ratio,
     near_duplicates,
     packing,
+    prefix_trie,
     repeated_lines,
+    resampling,
     sharding,
+    signature_trees,
     toxicity,
 )
 from visitlens.llm.arrow import in_small_batches
@@ -32,6 +35,8 @@ LEXICON_DOCUMENTS, CURVE_DOCUMENTS, DICTIONARY_DOCUMENTS = 20_000, 4_000, 8_000
 TOXIC_FROM = 0.7
 SEQUENCE_TOKENS, END_ID = 1024, 2
 SHARDS = 40
+#: Conversations of a family of five share up to eight of its first one's turns.
+FAMILY, MOST_SHARED = 5, 8
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -146,3 +151,23 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select(
         "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def conversation_openings(spark: SparkSession, tables: str) -> DataFrame:
+    """Conversations that continue shared openings, as a trie: one row per opening, with the conversations
+    that begin so and the bytes that sharing their turns saves."""
+    family = F.col("conv_id") - F.col("conv_id") % FAMILY
+    shared = F.crc32(F.col("conv_id").cast("string")) % (MOST_SHARED + 1)
+    turns = prefix_trie.numbered_turns(table(spark, tables, "conversations"))
+    trie = prefix_trie.prefix_trie(prefix_trie.with_shared_openings(turns, family, shared, MOST_SHARED))
+    return trie.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+
+
+def documents_by_shared_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the component of documents that share nine tenths of their three-word phrases."""
+    return signature_trees.similarity_components(table(spark, tables, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Weigh every document by how much its words are those of the benchmark, and draw a tenth of them."""
+    return resampling.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
