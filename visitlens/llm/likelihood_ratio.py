@@ -22,6 +22,14 @@ BUCKETS = 10_000
 LEAST_RATIO = -0.06
 LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 50, 50, 3
 
+#: Up to so many ids of trusted documents (16 MB) go to every executor; beyond that, texts and ids are shuffled.
+BROADCAST_IDS = 2_000_000
+#: Texts that a Bloom filter of the trusted ids rules out are then left out before the shuffle, not after it. Spark does that by itself only from 10 GB of text on, and up to 10 MB of ids.
+TRIMMED_JOINS = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
+}
+
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 
@@ -67,20 +75,23 @@ def _with_hashes(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return words.withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
 
 
+def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
+    terms = _with_hashes(texts).select(F.explode(_terms(F.col("_hashes"))).alias("bucket"))
+    return terms.groupBy("bucket").agg(F.count("*").alias(name))
+
+
 def bucket_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its share in trusted text over its share in all text.
 
     `trusted` lists doc_id of the trusted documents. Shares are smoothed by one term a bucket. Without
     any trusted text all ratios are 0, which leaves the decision to the plain counts.
     """
-    marks = trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1))
-    hashed = _with_hashes(documents.select("doc_id", "text").join(marks, "doc_id", "left"), "_trusted")
-    counts = (
-        hashed.select("_trusted", F.explode(_terms(F.col("_hashes"))).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("all"), F.count("_trusted").alias("trusted"))
-        .collect()  # at most one row per bucket
-    )
+    for name, limit in TRIMMED_JOINS.items():
+        documents.sparkSession.conf.set(name, limit)
+    texts, ids = documents.select("doc_id", "text"), trusted.select("doc_id")
+    known = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    both = _bucket_counts(texts, "all").join(_bucket_counts(known, "trusted"), "bucket", "left")
+    counts = both.select("bucket", "all", F.coalesce("trusted", F.lit(0)).alias("trusted")).collect()  # at most one row per bucket
     total, known = sum(row["all"] for row in counts), sum(row["trusted"] for row in counts)
     ratios = [0.0] * BUCKETS
     if known:

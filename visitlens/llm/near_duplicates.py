@@ -9,8 +9,8 @@ pairs that are similar enough are joined into classes.
 Each bucket first compares its members with one of them, not with each other, so work follows the number
 of documents, also for a group of copies that holds a third of them. Every bucket draws its own member.
 Documents that share much boilerplate fill large buckets, in which two near copies may both differ from
-the one drawn. So where a bucket's other members are not all linked yet, they meet again by their rarest
-runs of words: two texts that are similar enough always share one of those, and boilerplate is not rare.
+the one drawn. So where a bucket's other members are not all linked yet, they meet again in an exact join,
+which makes no row for a pair that isn't similar.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from visitlens.llm.arrow import ragged_arange, slices
 from visitlens.llm.components import connected_components
+from visitlens.llm.signature_trees import Likeness, signed, similar_links
 from visitlens.llm.words import PLAIN_WORDS, hash_shingles, hash_words, mix
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -132,53 +133,6 @@ def similar_among(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def sharing_rare_runs(texts: DataFrame) -> DataFrame:
-    """Pairs `a`, `b` of texts with different roots, among them all that are at least 0.8 similar.
-
-    `texts` has `node`, `root` and `text`, one row per node. This is a prefix filter: put the elements of
-    all texts into one order. Two texts of m and n elements that are 0.8 similar share at least 4/9 (m + n),
-    so each has as many from the first shared one on: where i elements stand before it in the text of m,
-    5 m - 9 i >= 4 n. Elements that only one root has come first in the order, as they make no pair, then
-    the others from rare to common.
-    """
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=1 << 20, rows=1024):
-            shingles = hash_shingles(*hash_words(batch.column("text"), PLAIN_WORDS), SHINGLE_WORDS)
-            elements, document, first = weighted_elements(*shingles)
-            weight, distinct = np.bincount(document, minlength=len(batch)), np.bincount(document[first], minlength=len(batch))
-            columns = [batch.column("node").take(pa.array(document)), batch.column("root").take(pa.array(document)), pa.array(elements.view(np.int64))]
-            columns += [pa.array(first), pa.array(weight[document]), pa.array(distinct[document])]
-            yield pa.record_batch(columns, names=["node", "root", "element", "first", "weight", "distinct"])
-
-    elements = texts.mapInArrow(spread, "node long, root long, element long, first boolean, weight long, distinct long").checkpoint()
-    common = elements.groupBy("element").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
-    placed = elements.join(common.where("low != high").select("element", "texts"), "element")
-    # Similarity counts runs of words once or as often as they occur, so a text has two prefixes.
-    order = Window.partitionBy("node").orderBy("texts", "element")
-    both = placed.select("*", F.count("*").over(order).alias("nth"), F.count(F.when(F.col("first"), 1)).over(order).alias("nth_first"))
-    whole = Window.partitionBy("node")
-    both = both.select("*", F.count("*").over(whole).alias("known"), F.count(F.when(F.col("first"), 1)).over(whole).alias("known_first"))
-
-    room = F.expr("5 * weight - 9 * (weight - known + nth - 1)")
-    room_first = F.when(F.col("first"), F.expr("5 * distinct - 9 * (distinct - known_first + nth_first - 1)")).otherwise(-1)
-    prefixes = both.select("element", "root", "node", "weight", "distinct", room.alias("room"), room_first.alias("room_first"))
-    # The larger text's size is at most 5/4 of the smaller's, so less room than for 4/5 of a text's own size fits none.
-    prefixes = prefixes.where("5 * room >= 16 * weight or 5 * room_first >= 16 * distinct").checkpoint()
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("element", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "element"])
-
-    fits = F.expr("room_a >= 4 * weight_b and room_b >= 4 * weight_a or room_first_a >= 4 * distinct_b and room_first_b >= 4 * distinct_a")
-    # Roots meet before their texts do, so texts of one large root never meet each other.
-    most, least = ([f(c).alias(c) for c in names] for f, names in ((F.max, ("room", "room_first")), (F.min, ("weight", "distinct"))))
-    groups = prefixes.groupBy("element", "root").agg(*most, *least)
-    roots = side(groups, "a").join(side(groups, "b"), "element").where(F.col("root_a") < F.col("root_b")).where(fits)
-    pairs = roots.select("element", "root_a", "root_b").join(side(prefixes, "a"), ["element", "root_a"])
-    pairs = pairs.join(side(prefixes, "b"), ["element", "root_b"]).where(fits)
-    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-
-
 def similar_pairs(texts: DataFrame) -> DataFrame:
     """Links `a`, `b` that join all different texts which share a bucket and are at least 0.8 similar,
     directly or through others.
@@ -205,11 +159,14 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
 
     rest = compared.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    unsettled = rest.join(mixed, "bucket", "left_semi").select("node", "root").distinct().checkpoint()
+    unsettled = rest.join(mixed, "bucket", "left_semi").select("node").distinct().checkpoint()
     if unsettled.isEmpty():
         return links
-    again = texts.join(unsettled, "node").groupBy("node", "root").agg(F.first("text").alias("text"))
-    return links.union(similar_among(sharing_rare_runs(again).checkpoint(), texts))
+    again = texts.join(unsettled, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    for weighted in (False, True):
+        like = Likeness(SHINGLE_WORDS, round(100 * SIMILARITY), PLAIN_WORDS, weighted)
+        links = links.union(similar_links(again, signed(again, like), like))
+    return links
 
 
 def _with_roots(documents: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ The links join all similar documents into components; pairs that are in one comp
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -23,21 +24,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.arrow import slices
+from visitlens.llm.arrow import ragged_arange, slices
 from visitlens.llm.components import connected_components
 from visitlens.llm.ordered import in_order
 from visitlens.llm.words import WHITE_SPACE, Alphabet, hash_shingles, hash_words, mix
 
-RUN_WORDS, PERCENT = 3, 90
 #: Sets in a block, and children of a node.
 BLOCK_SETS, FAN_OUT = 1024, 8
-WORDS = Alphabet.of(WHITE_SPACE, fold_case=True)
 
 
-def runs_of(texts: pa.Array, run_words: int) -> list[np.ndarray]:
-    """Each text's set of runs, as sorted hashes. A shorter text with words has one run of all of them."""
-    runs, bounds = hash_shingles(*hash_words(texts, WORDS), run_words)
-    return [np.unique(runs[a:b]) for a, b in zip(bounds, bounds[1:])]
+@dataclass(frozen=True)
+class Likeness:
+    """What counts as similar: sets of runs of `run_words` words that are `percent` percent alike or more.
+
+    With `weighted`, a run that occurs three times is three elements of a set instead of one, and texts
+    without repeated runs, for which that changes nothing, have no elements.
+    """
+
+    run_words: int = 3
+    percent: int = 90
+    words: Alphabet = Alphabet.of(WHITE_SPACE, fold_case=True)
+    weighted: bool = False
+
+    def sets_of(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set, as sorted hashes. A text of fewer words, but one, has one run of all of them."""
+        runs, bounds = hash_shingles(*hash_words(texts, self.words), self.run_words)
+        return [self._elements(runs[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+    def _elements(self, runs: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique(runs, return_counts=True)
+        if not self.weighted:
+            return distinct
+        repeats = ragged_arange(counts).astype(np.uint64)
+        return np.sort(mix(np.repeat(distinct, counts) + mix(repeats))) if len(runs) > len(distinct) else distinct[:0]
 
 
 def _bands() -> list[int]:
@@ -150,9 +169,9 @@ def similar_sets(left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None,
     return links
 
 
-def _families(signed: DataFrame) -> DataFrame:
+def _families(signatures: DataFrame) -> DataFrame:
     """`node` and `family` of all sets that share a part with another, directly or through others."""
-    keys = signed.select("node", F.explode("keys").alias("key"))
+    keys = signatures.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b != high").select("key", "b")
     edges = keys.join(shared, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct().checkpoint()
     return connected_components(edges).withColumnRenamed("root", "family").checkpoint()
@@ -208,39 +227,53 @@ def _links_across(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def similarity_components(documents: DataFrame, run_words: int = RUN_WORDS, percent: int = PERCENT, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id.
-
-    A document's set holds its distinct runs of `run_words` words, lower-cased in A-Z; a shorter text has
-    all its words as one run. Documents link when their sets are at least `percent` percent similar, and
-    component_id is the smallest doc_id that links lead to. Null, empty and wordless texts have no runs and
-    link with nothing, not even each other.
-    """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    named = documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
+def signed(texts: DataFrame, like: Likeness) -> DataFrame:
+    """All columns but `text`, with `size` of the text's set and `keys`, of which similar sets share one."""
+    kept = [c for c in texts.columns if c != "text"]
+    schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20, 1024):
-            sets = runs_of(batch.column("text"), run_words)
-            keys = pa.array([part_keys(s, percent) if len(s) else None for s in sets], pa.list_(pa.int64()))
-            yield pa.record_batch([*batch.columns[:2], pa.array([len(s) for s in sets]), keys], names=["doc_id", "node", "n_shingles", "keys"])
+            sets = like.sets_of(batch.column("text"))
+            keys = pa.array([part_keys(s, like.percent) if len(s) else None for s in sets], pa.list_(pa.int64()))
+            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array([len(s) for s in sets]), keys], names=[*kept, "size", "keys"])
+
+    return texts.mapInArrow(sign, f"{schema}, size long, keys array<long>").checkpoint()
+
+
+def similar_links(texts: DataFrame, signatures: DataFrame, like: Likeness, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Links `a`, `b` that join all similar texts, directly or through others.
+
+    `texts` has `node` (a hash of the text) and `text`, and `signatures` what `signed` makes of them.
+    """
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20, 1024):
-            runs = pa.array([s.view(np.int64) for s in runs_of(batch.column("text"), run_words)], pa.list_(pa.int64()))
+            runs = pa.array([s.view(np.int64) for s in like.sets_of(batch.column("text"))], pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("node"), runs], names=["node", "runs"])
 
-    signed = named.mapInArrow(sign, f"doc_id {kind}, node long, n_shingles long, keys array<long>").checkpoint()
-    families = _families(signed)
-    sizes = signed.select("node", "n_shingles").distinct().join(families, "node")
-    placed = in_order(sizes, None, [F.asc("family"), F.asc("n_shingles"), F.asc("node")])
-    texts = named.join(families, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    sets = texts.mapInArrow(sets_of, "node long, runs array<long>").join(placed, "node")
-    sets = sets.select("node", "family", "place", F.floor(F.col("place") / block_sets).alias("block"), "runs", F.col("node").alias("component")).checkpoint()
-    links = _links_across(sets, _links(sets.withColumn("side", F.lit(0)), ["block"], percent), percent)
+    families = _families(signatures)
+    sizes = signatures.select("node", "size").distinct().join(families, "node")
+    placed = in_order(sizes, None, [F.asc("family"), F.asc("size"), F.asc("node")])
+    wanted = texts.select("node", "text").join(families, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    sets = wanted.mapInArrow(sets_of, "node long, runs array<long>").join(placed, "node")
+    block = F.floor(F.col("place") / block_sets).alias("block")
+    sets = sets.select("node", "family", "place", block, "runs", F.col("node").alias("component")).checkpoint()
+    return _links_across(sets, _links(sets.withColumn("side", F.lit(0)), ["block"], like.percent), like.percent)
 
-    roots = connected_components(links)
-    rows = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node")).join(roots, "node", "left")
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")).checkpoint()
+
+def similarity_components(documents: DataFrame, like: Likeness = Likeness(), block_sets: int = BLOCK_SETS) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id.
+
+    A document's set holds its distinct runs of words, lower-cased in A-Z; a shorter text has all its words
+    as one run. Documents link when their sets are similar enough, and component_id is the smallest doc_id
+    that links lead to. Null, empty and wordless texts have no runs and link with nothing, not even each
+    other. Other columns are ignored.
+    """
+    named = documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
+    signatures = signed(named, like)
+    roots = connected_components(similar_links(named, signatures, like, block_sets))
+    rows = signatures.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node"))
+    rows = rows.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")).checkpoint()
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
