@@ -24,7 +24,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT, WINDOW = 50, 50, 3
 
 #: Up to so many ids of trusted documents (16 MB) go to every executor; beyond that, texts and ids are shuffled.
 BROADCAST_IDS = 2_000_000
-#: Texts that a Bloom filter of the trusted ids rules out are then left out before the shuffle, not after it. Spark does that by itself only from 10 GB of text on, and up to 10 MB of ids.
+#: Texts that a Bloom filter of the trusted ids rules out are then left out before the shuffle, not after it.
+#: By default, Spark does that only from 10 GB of text on, and for up to 10 MB of ids.
 TRIMMED_JOINS = {
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1m",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",

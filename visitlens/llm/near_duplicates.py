@@ -6,10 +6,10 @@ the signature there. Two documents agree at a coordinate with the probability of
 similarity. Documents that agree in a whole band of coordinates are compared word for word, and the
 pairs that are similar enough are joined into classes.
 
-Each bucket first compares its members with one of them, not with each other, so work follows the number
-of documents, also for a group of copies that holds a third of them. Every bucket draws its own member.
-Documents that share much boilerplate fill large buckets, in which two near copies may both differ from
-the one drawn. So where a bucket's other members are not all linked yet, they meet again in an exact join,
+Each bucket first compares its members with the first of them, not with each other, so work follows the
+number of documents, also for a group of copies that holds a third of them: its buckets mostly have the same
+first member. Documents that share much boilerplate fill large buckets, in which two near copies may both
+differ from the first. So where a bucket's members are not all linked yet, they meet again in an exact join,
 which makes no row for a pair that isn't similar.
 """
 
@@ -148,8 +148,8 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     buckets = texts.mapInArrow(throw, "bucket long, node long").checkpoint()
     chosen = (
         buckets.groupBy("bucket")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", F.xxhash64("bucket", "node")).alias("b"))
-        .where("low != high")
+        .agg(F.min("node").alias("b"), F.max("node").alias("high"))
+        .where("b != high")
         .select("bucket", "b")
     )
     compared = buckets.join(chosen, "bucket").where("node != b").checkpoint()
