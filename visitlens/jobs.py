@@ -26,6 +26,7 @@ from visitlens.operators.criteria import criteria_for_task, decode_task_params
 from visitlens.operators.enrich import enrich_sessions as _enrich
 from visitlens.operators.enrich import session_profile_as_of as _profile_as_of
 from visitlens.operators.enrich import unmatched_sessions as unmatched
+from visitlens.plans import erasure, warehouse
 from visitlens.plans import report as rep
 from visitlens.plans import tables as tbl
 from visitlens.runtime import work_dir
@@ -46,6 +47,8 @@ DEFAULT_SEX = "female"
 DEFAULT_KEYWORDS = ("lamp", "charger")
 DEFAULT_CATEGORIES = (1, 2, 3)
 DEFAULT_TOP_K = 10
+#: The crawler's account, three customers, and an id that no row has.
+DEFAULT_ERASED = (1, 7, 42, 99, 10**12)
 
 
 def table(base: str, name: str) -> str:
@@ -421,6 +424,28 @@ def user_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
     return tbl.read_profiles(spark, path)
 
 
+def warehouse_report_run(spark: SparkSession, base: str) -> DataFrame:
+    """Load the log and the feed into one log by landing date, report every open session task from it,
+    and return each task's outcome."""
+    root = work_dir(spark, "warehouse")
+    warehouse.load_log(actions_of(spark, base), scan_feed(spark, table(base, "action_feed")), root)
+    warehouse.start_tasks(tasks_of(spark, base), root)
+    now = dt.datetime.now().isoformat(" ", "seconds")
+    return warehouse.report_open_tasks(spark, users_of(spark, base), root, now)
+
+
+def user_erasure(spark: SparkSession, base: str, user_ids: tuple[int, ...] = DEFAULT_ERASED) -> DataFrame:
+    """Store the log and both profile tables, erase users 1, 7, 42 and 99 from them (by default), and
+    return the log read back."""
+    root = work_dir(spark, "erasure")
+    erasure.store_log(actions_of(spark, base), f"{root}/log")
+    users_of(spark, base).write.parquet(f"{root}/user_info")
+    scan_profile_changes(spark, table(base, "profile_change")).write.parquet(f"{root}/profile_change")
+    profiles = {name: f"{root}/{name}" for name in ("user_info", "profile_change")}
+    erasure.erase_users(spark, user_ids, f"{root}/log", profiles, f"{root}/request")
+    return erasure.read_log(spark, f"{root}/log")
+
+
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected feed messages with their first failing reason."""
     return feed.feed_rejects(scan_feed(spark, table(base, "action_feed")))

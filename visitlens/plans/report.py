@@ -13,11 +13,11 @@ Plan for one task (`session_report_for`):
 4. One global aggregate of the 16 counters (partial per task, tiny final merge), then the
    ratios.
 
-All valid tasks at once (`session_reports_all_tasks`) share one pass: the log is rolled up
-once per (session, landing day); each partial is routed to every distinct date range that
-contains its day and merged there; profiles are joined once; each session row is then
-matched against the tasks of its range with higher-order functions over a small literal list
-of task criteria, exploded to (task, session) pairs and counted per task with map-side
+All valid tasks at once (`session_reports_all_tasks`) share one pass. The log is rolled up once per
+(session, landing day). A date range takes a run of a session's days, so each session is spread into
+the runs of its days, which for nearly all sessions is one; how many date ranges there are doesn't
+matter. Profiles are joined once; each run is then matched against the tasks with higher-order functions
+over a literal list of criteria, exploded to (task, session) pairs and counted per task with map-side
 partial aggregation.
 """
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,16 @@ from visitlens.operators.criteria import (
     criteria_for_task,
     decode_task_params,
 )
-from visitlens.operators.enrich import enrich_sessions, profiles
+from visitlens.operators.enrich import profiles
 from visitlens.operators.filters import profile_predicate
-from visitlens.operators.sessions import (
-    finish_sessions,
-    merge_partials,
-    session_day_partials,
-)
-from visitlens.functions.timeparse import parse_action_time
+from visitlens.operators.sessions import session_day_partials
+from visitlens.functions.timeparse import date_or_null, parse_action_time
 from visitlens.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 
 # Tasks that share a pass over the log; it keeps the literal criteria list in the plan small.
 TASKS_PER_PASS = 5000
+# Separate date ranges that are pushed to the scan one by one.
+PUSHED_RANGES = 32
 
 
 def report_sessions(actions: DataFrame, c: Criteria) -> DataFrame:
@@ -113,7 +112,8 @@ def _task_struct_type() -> T.StructType:
     return T.StructType(
         [
             T.StructField("taskid", T.LongType()),
-            T.StructField("range_id", T.IntegerType()),
+            T.StructField("start_date", T.DateType()),
+            T.StructField("end_date", T.DateType()),
             T.StructField("start_age", T.IntegerType()),
             T.StructField("end_age", T.IntegerType()),
             T.StructField("professionals", T.ArrayType(T.StringType())),
@@ -125,6 +125,67 @@ def _task_struct_type() -> T.StructType:
     )
 
 
+def _range_takes_run(t: Column) -> Column:
+    """Whether task `t`'s date range holds all days of the current run, and none next to it."""
+    begins = (t["start_date"] <= F.col("first_day")) & (F.col("day_before").isNull() | (F.col("day_before") < t["start_date"]))
+    ends = t["end_date"].isNull() | (F.col("last_day") <= t["end_date"])
+    return begins & ends & (F.col("day_after").isNull() | F.coalesce(t["end_date"] < F.col("day_after"), F.lit(False)))
+
+
+def runs_of_days(partials: DataFrame) -> DataFrame:
+    """Every session once for each run of its landing days, as a date range would find it.
+
+    first_day and last_day bound the run; day_before and day_after are the session's next days outside it,
+    or null. A session of n landing days has n (n + 1) / 2 runs.
+    """
+    state = F.struct("day", *[c for c in partials.columns if c not in ("session_id", "day")])
+    sessions = partials.groupBy("session_id").agg(F.array_sort(F.collect_list(state)).alias("days"))
+    days, last = F.col("days"), F.size("days") - 1
+
+    def run(i: Column, j: Column) -> Column:
+        return F.struct(
+            F.get(days, i - 1)["day"].alias("day_before"), F.get(days, j + 1)["day"].alias("day_after"),
+            F.slice(days, i + 1, j - i + 1).alias("run"),
+        )
+
+    runs = F.flatten(F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(F.sequence(i, last), lambda j: run(i, j))))
+    spread = sessions.select("session_id", F.explode(runs).alias("r")).select("session_id", "r.*")
+
+    def each(name: str) -> Column:
+        return F.transform("run", lambda day: day[name])
+
+    return spread.select(
+        "session_id", "day_before", "day_after",
+        F.array_min(each("day")).alias("first_day"), F.array_max(each("day")).alias("last_day"),
+        F.array_min(each("user_id")).alias("user_id"),
+        F.array_distinct(F.flatten(each("search_keywords"))).alias("search_keywords"),
+        F.array_distinct(F.flatten(each("click_category_ids"))).alias("click_category_ids"),
+        F.aggregate(each("step_length"), F.lit(0).cast("long"), lambda total, n: total + n).alias("step_length"),
+        F.timestamp_diff("SECOND", F.array_min(each("start_time")), F.array_max(each("end_time"))).cast("long").alias("visit_length"),
+    )
+
+
+def within_any(ranges: list[tuple[dt.date, dt.date | None]]) -> Column:
+    """Whether the landing date lies in any of the ranges (first and last day; None for no end).
+
+    Ranges that overlap or touch are merged. The outermost bounds always reach the scan, and up to
+    `PUSHED_RANGES` merged ranges do so one by one.
+    """
+    merged: list[tuple[dt.date, dt.date]] = []
+    for low, high in sorted((low, high or dt.date.max) for low, high in ranges):
+        if merged and low.toordinal() <= merged[-1][1].toordinal() + 1:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], high))
+        else:
+            merged.append((low, high))
+    bounds = date_range_predicate(merged[0][0], merged[-1][1])
+    if len(merged) <= PUSHED_RANGES:
+        return reduce(Column.__or__, (date_range_predicate(*span) for span in merged))
+    spans = T.StructType([T.StructField(name, T.DateType()) for name in ("low", "high")])
+    listed = _literal_array([{"low": low, "high": high} for low, high in merged], spans)
+    day = date_or_null(F.col("date"))
+    return bounds & F.exists(listed, lambda span: (span["low"] <= day) & (day <= span["high"]))
+
+
 def _task_matches(t: Column) -> Column:
     """Whether the current profiled session row meets task `t`'s criteria (a struct)."""
 
@@ -138,7 +199,7 @@ def _task_matches(t: Column) -> Column:
         F.coalesce(F.col("sex") == t["sex"], F.lit(False))
     )
     return (
-        (t["range_id"] == F.col("range_id"))
+        _range_takes_run(t)
         & age_ok
         & unset_or(t["professionals"], F.array_contains(t["professionals"], F.col("professional")))
         & unset_or(t["cities"], F.array_contains(t["cities"], F.col("city")))
@@ -193,49 +254,17 @@ def reports_for_tasks(
     if len(task_rows) > TASKS_PER_PASS:
         first = reports_for_tasks(spark, actions, users, task_rows[:TASKS_PER_PASS])
         return first.union(reports_for_tasks(spark, actions, users, task_rows[TASKS_PER_PASS:]))
-    ranges = sorted({(r["start_date"], r["end_date"]) for r in task_rows}, key=str)
-    range_ids = {rng: i for i, rng in enumerate(ranges)}
-
-    # Only actions inside some task's range are read; the OR of the ranges is pushed down.
-    in_any = None
-    for lo, hi in ranges:
-        pred = date_range_predicate(lo, hi)
-        in_any = pred if in_any is None else (in_any | pred)
-    partials = session_day_partials(actions.where(in_any))
-
-    # Route each (session, day) partial to every range containing its day.
-    range_type = T.StructType(
-        [
-            T.StructField("range_id", T.IntegerType()),
-            T.StructField("lo", T.DateType()),
-            T.StructField("hi", T.DateType()),
-        ]
-    )
-    range_lits = _literal_array(
-        [{"range_id": i, "lo": lo, "hi": hi} for (lo, hi), i in range_ids.items()], range_type
-    )
-    routed = partials.withColumn(
-        "range_id",
-        F.explode(
-            F.transform(
-                F.filter(
-                    range_lits,
-                    lambda r: (F.col("day") >= r["lo"])
-                    & (r["hi"].isNull() | (F.col("day") <= r["hi"])),
-                ),
-                lambda r: r["range_id"],
-            )
-        ),
-    )
-    sessions = finish_sessions(merge_partials(routed, ["range_id"]), ["range_id"])
-    enriched = enrich_sessions(sessions, users)
+    in_any = within_any([(r["start_date"], r["end_date"]) for r in task_rows])
+    sessions = runs_of_days(session_day_partials(actions.where(in_any)))
+    enriched = sessions.join(profiles(users), "user_id")
 
     task_type = _task_struct_type()
     task_lits = _literal_array(
         [
             {
                 "taskid": int(r["task_id"]),
-                "range_id": range_ids[(r["start_date"], r["end_date"])],
+                "start_date": r["start_date"],
+                "end_date": r["end_date"],
                 "start_age": r["start_age"],
                 "end_age": r["end_age"],
                 "professionals": r["professionals"],

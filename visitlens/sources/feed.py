@@ -65,12 +65,15 @@ def classify(feed: DataFrame) -> DataFrame:
     reason into a pushed-down filter.
     """
     payload = F.col("payload")
-    # Inside an array, text after the object is an error; by itself the parser overlooks it.
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    reason = F.transform(
-        F.transform(F.array(listed), lambda v: F.try_variant_get(v, "$[0]", "variant")),
-        lambda v: _reason_of(payload, v),
-    )[0]
+    # The parser overlooks what follows the first value. As the first of two elements of a list, the
+    # object is whole only if nothing but the list's own end follows it.
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(", 0]")))
+
+    def alone(v: Column) -> Column:
+        followed = F.try_variant_get(v, "$[1]", "long").eqNullSafe(F.lit(0)) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(followed, F.try_variant_get(v, "$[0]", "variant"))
+
+    reason = F.transform(F.transform(F.array(listed), alone), lambda v: _reason_of(payload, v))[0]
     return feed.withColumn("reason", reason)
 
 
