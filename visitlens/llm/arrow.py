@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,15 @@ def in_small_batches(documents: DataFrame) -> DataFrame:
     return documents
 
 
+def give_memory_back() -> None:
+    """Return what this worker has freed to the system. Spark keeps workers for later tasks, and what one
+    holds without need is missing in the others and in the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Deal the rows of all batches into new ones of at most `rows` rows and about `size` bytes of text, or
     one longer text: a task's memory then follows its longest text, and its results don't depend on how
@@ -43,6 +53,8 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, rows: int
                 held, held_bytes, held_rows = [], 0, 0
     if held:
         yield pa.concat_batches(held)
+    del held
+    give_memory_back()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

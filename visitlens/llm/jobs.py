@@ -123,7 +123,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the runs of lines that an earlier document, or line, already has."""
     cleaned = repeated_lines.without_repeated_lines(table(spark, tables, "documents"))
-    return cleaned.select("doc_id", "text", F.coalesce(F.size("_lines_removed"), F.lit(0)).alias("lines_removed"))
+    return cleaned.select("doc_id", "text", F.coalesce(F.size(cleaned.columns[-1]), F.lit(0)).alias("lines_removed"))
 
 
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from visitlens.llm.arrow import ragged_arange, slices
+from visitlens.llm.arrow import give_memory_back, ragged_arange, slices
 from visitlens.llm.components import connected_components
 from visitlens.llm.signature_trees import Likeness, signed, similar_links
 from visitlens.llm.words import PLAIN_WORDS, hash_shingles, hash_words, mix
@@ -123,7 +123,9 @@ def similar_among(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf(DoubleType())
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(similarities(pa.array(left, pa.string()), pa.array(right, pa.string())))
+        found = pd.Series(similarities(pa.array(left, pa.string()), pa.array(right, pa.string())))
+        give_memory_back()
+        return found
 
     return (
         candidates.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")

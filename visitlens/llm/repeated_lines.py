@@ -41,6 +41,14 @@ def _shortest_runs(words: np.ndarray, least: int) -> list[dict[str, int]]:
     return [{"start": a, "depth": b - a} for a, b in runs.tolist()]
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """`name`, with as many underscores before it as it takes to be no column of `frame`."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def document_key() -> Column:
     """Names a row by its id and text; rows that repeat both are one document."""
     return F.xxhash64("doc_id", "text")
@@ -117,11 +125,13 @@ def _later_copies(runs: DataFrame, ranks: DataFrame, depth: int) -> DataFrame:
 def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents, with all their columns, and their texts without the later copies of runs.
 
-    Adds `_lines_removed` (the numbers of the deleted lines, or null). A text that loses all its lines
-    becomes empty; every row stays.
+    One more column, the last, holds the numbers of the deleted lines, or null. It is `_lines_removed`,
+    with underscores before it if the documents have that already. A text that loses all its lines becomes
+    empty; every row stays.
     """
+    numbers, key = (unused_name(documents, name) for name in ("_lines_removed", "_document"))
     runs = repeated_runs(documents, least_words).select("document", F.explode(F.sequence("start", F.col("start") + F.col("depth") - 1)).alias("line"))
-    removed = runs.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("_lines_removed"))
+    removed = runs.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias(numbers))
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, removed: pd.Series) -> pd.Series:
@@ -133,6 +143,6 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
 
         return pd.Series([keep(*pair) for pair in zip(text, removed)], dtype=object)
 
-    marked = documents.withColumn("_document", document_key()).join(removed.withColumnRenamed("document", "_document"), "_document", "left")
-    touched = F.when(F.col("_lines_removed").isNotNull(), F.col("text"))  # others needn't go to Python
-    return marked.withColumn("text", F.coalesce(rest(touched, "_lines_removed"), "text")).select(*documents.columns, "_lines_removed")
+    marked = documents.withColumn(key, document_key()).join(removed.withColumnRenamed("document", key), key, "left")
+    touched = F.when(F.col(numbers).isNotNull(), F.col("text"))  # others needn't go to Python
+    return marked.withColumn("text", F.coalesce(rest(touched, numbers), "text")).select(*documents.columns, numbers)

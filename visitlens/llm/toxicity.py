@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from visitlens.llm.arrow import give_memory_back
+
 #: Letters that look like the Latin letter given last.
 LOOK_ALIKES = {
     "аα@4": "a", "вβ8": "b", "сς¢": "c", "ԁ": "d", "еεєё3€": "e", "ɡ": "g", "һн": "h", "іιїı1": "i",
@@ -155,6 +157,8 @@ def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
 
     @F.pandas_udf(DoubleType())
     def score(column: pd.Series) -> pd.Series:
-        return pd.Series(lexicon.scores(column))
+        scores = pd.Series(lexicon.scores(column))
+        give_memory_back()
+        return scores
 
     return score(text)
