@@ -16,15 +16,17 @@ from visitlens.runtime import work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon learned from `labels` finds toxic."""
+    """Drop the documents that the lexicon learned from `labels` finds toxic. Null and empty texts have
+    nothing in them and stay."""
     lexicon = jobs.train_toxicity(docs, jobs.table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score(F.col("text"), lexicon) < jobs.TOXIC_FROM)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which nothing else is left."""
+    """Delete later copies of runs of lines, and the documents of which nothing else is left. Null and empty
+    texts stay."""
     cleaned = repeated_lines.without_repeated_lines(in_small_batches(docs))
-    changed = F.col("_lines_removed").isNotNull()
+    changed = F.col(cleaned.columns[-1]).isNotNull()
     cleaned = cleaned.where(~changed | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -33,19 +35,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of copies and near copies."""
+    """Keep one document of each class of copies and near copies, so also one empty text; null texts all stay."""
     return near_duplicates.one_of_each(in_small_batches(docs))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more."""
+    """Drop the documents that hold half of a benchmark item or more. Null and empty texts stay."""
     named = docs.select(repeated_lines.document_key().alias("doc_id"), "text")
     leaks = contamination.find_leaks(named, jobs.table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks.withColumnRenamed("doc_id", "_leak"), repeated_lines.document_key() == F.col("_leak"), "left_anti")
+    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["doc_id"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens."""
+    """Pack the documents into sequences of 1024 tokens. A null or empty text is one end token."""
     return jobs.pack_documents(in_small_batches(docs))
 
 
