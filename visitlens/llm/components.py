@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.stored import stored
+from visitlens.llm.stored import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,19 +17,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored, and an empty graph gives no rows.
     """
     edges = links.select("a", "b").where("a != b")
-    rounds = []
+    rounds, scratch = [], Scratch(links, "components")
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
-        nearest = stored(nearest, "components")
+        nearest = scratch.store(nearest)
         rounds.append(nearest)
-        edges = stored(
+        edges = scratch.store(
             edges.join(nearest.select(F.col("node").alias("a"), F.col("root").alias("from")), "a")
             .join(nearest.select(F.col("node").alias("b"), F.col("root").alias("to")), "b")
             .where(F.col("from") != F.col("to"))
             .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b"))
-            .distinct(),
-            "components",
+            .distinct()
         )
         if edges.isEmpty():
             break
@@ -38,4 +37,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         higher = roots.select(F.col("node").alias("_via"), F.col("root").alias("_root"))
         lower = rounds.pop().withColumnRenamed("root", "_via")
         roots = lower.join(higher, "_via", "left").select("node", F.coalesce("_root", "_via").alias("root"))
-    return roots
+    return scratch.keep_only(roots)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.stored import stored
+from visitlens.llm.stored import Scratch
 
 #: Nodes of a component that a task takes on at a time.
 TASK_NODES = 20_000
@@ -97,10 +97,10 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: Sequence[str], ta
     state = nodes.select("node", "parent", "depth", "size", "path", *values, *[F.lit(0).cast("long").alias(f"_{v}") for v in values])
     state = state.withColumn("component", F.lit(""))
     steps = paths.select(F.col("path").alias("_path"), F.col("depth").alias("_depth"), F.col("node").alias("_node"), F.col("parent").alias("_parent"))
-    finished, small = [], []
+    finished, small, scratch = [], [], Scratch(nodes, "centroids")
     while True:
         parts = state.groupBy("component").agg(F.count("*").alias("nodes"), F.max("size").alias("whole"))
-        large = stored(parts.where(F.col("nodes") > task_nodes).drop("nodes"), "centroids")
+        large = scratch.store(parts.where(F.col("nodes") > task_nodes).drop("nodes"))
         small.append(state.join(large, "component", "left_anti"))
         if large.isEmpty():
             break
@@ -117,14 +117,14 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: Sequence[str], ta
             {"below": under & F.col("_parent").eqNullSafe(F.col("center.node")), "is_center": F.col("node") == F.col("center.node"),
              "above": (F.col("depth") < F.col("center.depth")) & (F.col("node") == F.col("_node"))}
         )
-        looked = stored(looked, "centroids")
+        looked = scratch.store(looked)
         sums = looked.where("below or is_center").groupBy("component").agg(*[F.sum(v).alias(f"found_{v}") for v in values])
         looked = looked.join(sums, "component")
         finished.append(looked.where("is_center").select("node", *[(F.col(f"found_{v}") + F.col(f"_{v}")).alias(v) for v in values]))
         added = [(F.col(f"_{v}") + F.when(F.col("above"), F.col(f"found_{v}")).otherwise(0)).alias(f"_{v}") for v in values]
         size = (F.col("size") - F.when(F.col("above"), F.col("center.size")).otherwise(0)).alias("size")
         component = F.when(F.col("below"), F.col("_node")).otherwise(F.col("component")).alias("component")
-        state = stored(looked.where("not is_center").select("node", "parent", "depth", size, "path", *values, *added, component), "centroids")
+        state = scratch.store(looked.where("not is_center").select("node", "parent", "depth", size, "path", *values, *added, component))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "component", task_nodes):
@@ -143,4 +143,4 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: Sequence[str], ta
     totals = rest.repartition("component").sortWithinPartitions("component").mapInArrow(finish, schema)
     for more in finished:
         totals = totals.union(more)
-    return totals
+    return scratch.keep_only(totals)
