@@ -156,7 +156,7 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     )
     compared = buckets.join(chosen, "bucket").where("node != b").checkpoint()
     candidates = compared.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct().checkpoint()
-    roots = connected_components(similar_among(candidates, texts)).checkpoint()
+    roots = connected_components(similar_among(candidates, texts).checkpoint())
     links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
     rest = compared.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))

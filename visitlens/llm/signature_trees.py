@@ -170,22 +170,11 @@ def similar_sets(left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None,
 
 
 def _families(signatures: DataFrame) -> DataFrame:
-    """`node` and `family` of all sets that share a part with another, directly or through others.
-
-    An eighth of the parts goes first and joins nearly all copies. What the other parts add is a matter
-    between families then, so a large group of copies doesn't meet again in each part that it shares.
-    """
-
-    def edges(keys: DataFrame) -> DataFrame:
-        shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b != high").select("key", "b")
-        return keys.join(shared, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-
-    first = signatures.select("node", F.explode(F.filter("keys", lambda key: key % 8 == 0)).alias("key"))
-    roots = connected_components(edges(first))
-    rest = signatures.select("node", "keys").join(roots, "node", "left")
-    rest = rest.select(F.coalesce("root", "node").alias("node"), F.explode("keys").alias("key"))
-    both = edges(rest).union(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    return connected_components(both).withColumnRenamed("root", "family")
+    """`node` and `family` of all sets that share a part with another, directly or through others."""
+    keys = signatures.select("node", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b != high").select("key", "b")
+    edges = keys.join(shared, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct().checkpoint()
+    return connected_components(edges).withColumnRenamed("root", "family")
 
 
 def _links(sets: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
