@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import action
 from visitlens.functions.timeparse import date_hour_text, time_text, try_parse_action_time
-from visitlens.operators.activity import category_tokens
+from visitlens.functions.lists import distinct_integers
 from visitlens.operators.criteria import Criteria, decode_task_params
 from visitlens.operators.page_flow import page_flow_report
 from visitlens.operators.actions import filter_relative_day
@@ -29,7 +29,7 @@ from visitlens.sources.tables import scan_actions
 
 
 def test_every_bigint_is_an_id(spark):
-    row = spark.range(1).select(category_tokens(F.lit("1234567890123456789, x,99999999999999999999,-3"))).first()
+    row = spark.range(1).select(distinct_integers(F.lit("1234567890123456789, x,99999999999999999999,-3"))).first()
     assert row[0] == [1234567890123456789, -3]
 
 

@@ -26,3 +26,10 @@ def integer_list(tokens: Column) -> Column:
 def is_integer_text(c: Column) -> Column:
     """Whether a text is a whole number that a bigint can hold."""
     return c.rlike(r"^-?\d+$") & c.try_cast("long").isNotNull()
+
+
+def distinct_integers(c: Column) -> Column:
+    """Distinct integer ids of a comma-joined list; tokens are trimmed, empty or non-integer ones ignored."""
+    tokens = F.transform(F.split(c, ",", -1), lambda x: F.trim(x))
+    ints = F.filter(tokens, lambda x: is_integer_text(x))
+    return F.array_distinct(F.transform(ints, lambda x: x.cast("long")))

@@ -50,6 +50,16 @@ def time_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def epoch_seconds(c: Column | str) -> Column:
+    """A `TIMESTAMP_NTZ` as whole seconds since 1970, read off the clock without any time zone."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+
+
+def from_epoch_seconds(c: Column | str) -> Column:
+    """The `TIMESTAMP_NTZ` that `epoch_seconds` turns into the given number."""
+    return F.timestamp_add("SECOND", _col(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def date_hour_text(c: Column | str) -> Column:
     """The clock hour of a `TIMESTAMP_NTZ` as `yyyy-MM-dd_HH`."""
     return F.translate(F.substring(time_text(c), 1, 13), " ", "_")

@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.timeparse import date_or_null
 from visitlens.operators import actions as act
-from visitlens.operators import activity, approx, page_flow, sampling
+from visitlens.operators import activity, approx, page_flow, sampling, visitors
 from visitlens.operators import counters as cnt
 from visitlens.operators import diagnostics as diag
 from visitlens.operators import filters as flt
+from visitlens.operators import linked_accounts as links
 from visitlens.operators import sessions as ses
 from visitlens.operators.criteria import criteria_for_task, decode_task_params
 from visitlens.operators.enrich import enrich_sessions as _enrich
 from visitlens.operators.enrich import session_profile_as_of as _profile_as_of
 from visitlens.operators.enrich import unmatched_sessions as unmatched
-from visitlens.plans import erasure, warehouse
+from visitlens.plans import erasure, ledger, warehouse
 from visitlens.plans import report as rep
 from visitlens.plans import tables as tbl
 from visitlens.runtime import work_dir
@@ -316,6 +317,21 @@ def session_profile_as_of(spark: SparkSession, base: str) -> DataFrame:
     return _profile_as_of(sessions_of(spark, base), scan_profile_changes(spark, table(base, "profile_change")))
 
 
+def inactivity_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's actions cut into sessions by pauses of over 30 minutes, whatever their labels say."""
+    return visitors.inactivity_sessions(actions_of(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the users first seen on a day, how many were active again each number of days later."""
+    return visitors.user_retention(actions_of(spark, base))
+
+
+def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that share sessions, directly or through others, in groups."""
+    return links.linked_accounts(actions_of(spark, base), work_dir(spark, "linked-accounts"))
+
+
 def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
     """The ten sessions with the most clicks in each of the ten top-ranked categories."""
     actions = actions_of(spark, base)
@@ -434,6 +450,15 @@ def warehouse_report_run(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.report_open_tasks(spark, users_of(spark, base), root, now)
 
 
+def order_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Write the ledger of ordered products from the log, the feed and the profiles' history; return it
+    read back."""
+    root = work_dir(spark, "ledger")
+    messages = scan_feed(spark, table(base, "action_feed"))
+    ledger.write_ledger(actions_of(spark, base), messages, scan_profile_changes(spark, table(base, "profile_change")), root)
+    return ledger.read_ledger(spark, root)
+
+
 def user_erasure(spark: SparkSession, base: str, user_ids: tuple[int, ...] = DEFAULT_ERASED) -> DataFrame:
     """Store the log and both profile tables, erase users 1, 7, 42 and 99 from them (by default), and
     return the log read back."""

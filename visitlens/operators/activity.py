@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.lists import is_integer_text
+from visitlens.functions.lists import distinct_integers
 from visitlens.functions.timeparse import date_hour_text, parse_action_time, try_parse_action_time
 
 
@@ -40,14 +40,6 @@ def hourly_action_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def category_tokens(c: Column) -> Column:
-    """Distinct integer category ids of a comma-joined list; tokens are trimmed, empty or
-    non-integer tokens ignored."""
-    tokens = F.transform(F.split(c, ",", -1), lambda x: F.trim(x))
-    ints = F.filter(tokens, lambda x: is_integer_text(x))
-    return F.array_distinct(F.transform(ints, lambda x: x.cast("long")))
-
-
 def category_action_counts(actions: DataFrame) -> DataFrame:
     """Clicks, orders and payments per category id over the whole log, in one pass.
 
@@ -69,8 +61,8 @@ def category_action_counts(actions: DataFrame) -> DataFrame:
     ).otherwise(F.array().cast(f"array<{event}>"))
     all_events = F.concat(
         click.cast(f"array<{event}>"),
-        events(category_tokens(F.col("order_category_ids")), 1).cast(f"array<{event}>"),
-        events(category_tokens(F.col("pay_category_ids")), 2).cast(f"array<{event}>"),
+        events(distinct_integers(F.col("order_category_ids")), 1).cast(f"array<{event}>"),
+        events(distinct_integers(F.col("pay_category_ids")), 2).cast(f"array<{event}>"),
     )
     exploded = actions.select(F.inline(all_events))
     return exploded.groupBy("categoryid").agg(
@@ -186,8 +178,8 @@ def category_purchase_funnel(actions: DataFrame) -> DataFrame:
 
     events = F.concat(
         step_events(F.array_compact(F.array("click_category_id")), 0),
-        step_events(category_tokens(F.col("order_category_ids")), 1),
-        step_events(category_tokens(F.col("pay_category_ids")), 2),
+        step_events(distinct_integers(F.col("order_category_ids")), 1),
+        step_events(distinct_integers(F.col("pay_category_ids")), 2),
     )
     together = Window.partitionBy("session_id", "categoryid")
     step, t = F.col("step"), F.col("t")
@@ -214,7 +206,7 @@ def products_ordered_together(actions: DataFrame) -> DataFrame:
     Every row that lists a product is an order. Pairs are made within the row's list and counted before
     the shuffle, so no product's orders ever meet in one task.
     """
-    orders = actions.select(F.array_sort(category_tokens(F.col("order_product_ids"))).alias("ids"))
+    orders = actions.select(F.array_sort(distinct_integers(F.col("order_product_ids"))).alias("ids"))
     single = orders.select(F.explode("ids").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
     ids = F.col("ids")
     after = lambda a, at: F.transform(F.slice(ids, at + 2, F.size(ids)), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))

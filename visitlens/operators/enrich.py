@@ -47,13 +47,12 @@ def unmatched_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return null_user.select(cols).unionByName(no_profile.select(cols))
 
 
-def session_profile_as_of(sessions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each session with the profile that its user had when it started; nulls where there was none.
+def with_profile_as_of(rows: DataFrame, changes: DataFrame, at: str) -> DataFrame:
+    """Adds to each row the profile that its `user_id` had at the time in column `at`; nulls where there was none.
 
     `changes` holds whole profiles as saved at `updated_at`; of several saved at once the greatest
-    change_id counts. Each change becomes the span until its user's next one, so a session meets one row.
+    change_id counts. Each change becomes the span until its user's next one, so a row meets one span.
     """
-    values = ["change_id", "updated_at", *PROFILE_COLUMNS]
     saved = (
         changes.where(F.col("user_id").isNotNull() & F.col("updated_at").isNotNull())
         .groupBy("user_id", "updated_at")
@@ -62,6 +61,13 @@ def session_profile_as_of(sessions: DataFrame, changes: DataFrame) -> DataFrame:
     )
     following = F.lead("updated_at").over(Window.partitionBy("user_id").orderBy("updated_at"))
     spans = saved.withColumn("_until", following).withColumnRenamed("user_id", "_user")
-    start = F.col("start_time")
-    held = (F.col("user_id") == F.col("_user")) & (start >= F.col("updated_at")) & (F.col("_until").isNull() | (start < F.col("_until")))
-    return sessions.join(spans, held, "left").select("session_id", "user_id", "start_time", "visit_length", "step_length", *values)
+    time = F.col(at)
+    held = (F.col("user_id") == F.col("_user")) & (time >= F.col("updated_at")) & (F.col("_until").isNull() | (time < F.col("_until")))
+    return rows.join(spans, held, "left").drop("_user", "_until")
+
+
+def session_profile_as_of(sessions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each session with the profile that its user had when it started; nulls where there was none."""
+    values = ["change_id", "updated_at", *PROFILE_COLUMNS]
+    profiled = with_profile_as_of(sessions, changes, "start_time")
+    return profiled.select("session_id", "user_id", "start_time", "visit_length", "step_length", *values)

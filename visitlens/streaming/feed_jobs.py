@@ -50,7 +50,8 @@ def feed_file_stream(spark: SparkSession, folder: str, files_per_trigger: int =
     )
 
 
-def _run(query_writer, trigger_once: bool) -> StreamingQuery:
+def run_query(query_writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query; with `trigger_once` it ends when it has read all that has arrived."""
     if trigger_once:
         query_writer = query_writer.trigger(availableNow=True)
     return query_writer.start()
@@ -108,7 +109,7 @@ def start_ingest(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -163,7 +164,7 @@ def start_session_rollup(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("update")
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_streamed_sessions(spark: SparkSession, table_path: str) -> DataFrame:
@@ -200,7 +201,7 @@ def start_hourly_counts(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("complete")
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def start_session_report(
@@ -251,4 +252,4 @@ def start_session_report(
         .option("checkpointLocation", checkpoint_path)
         .outputMode("complete")
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
