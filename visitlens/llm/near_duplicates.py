@@ -167,7 +167,7 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     again = texts.join(unsettled, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     for weighted in (False, True):
         like = Likeness(SHINGLE_WORDS, round(100 * SIMILARITY), PLAIN_WORDS, weighted)
-        links = links.union(similar_links(again, signed(again, like), like))
+        links = links.union(similar_links(again, signed(again, like), like, roots=roots))
     return links
 
 

@@ -169,14 +169,26 @@ def similar_sets(left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None,
     return links
 
 
-def _families(signatures: DataFrame) -> DataFrame:
-    """`node` and `family` of all sets that share a part with another, directly or through others."""
-    keys = signatures.select("node", F.explode("keys").alias("key"))
+def _families(keys: DataFrame) -> DataFrame:
+    """`node` and `family` of all nodes that share a key with another, directly or through others."""
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b != high").select("key", "b")
     edges = keys.join(shared, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct().checkpoint()
     return connected_components(edges).withColumnRenamed("root", "family")
 
 
+def _families_of_sets(signatures: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """`node`, `family` and `component` of all sets that may be similar to one which they aren't joined with yet.
+
+    Sets that `roots` has joined act as one, with each of their parts once. A part that only they have needs no
+    comparison, so a large group of near copies that is joined already makes few rows here.
+    """
+    if roots is None:
+        return _families(signatures.select("node", F.explode("keys").alias("key"))).withColumn("component", F.col("node"))
+    joined = signatures.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    families = _families(joined.select(F.col("component").alias("node"), F.explode("keys").alias("key")).distinct())
+    return joined.select("node", "component").distinct().join(families.withColumnRenamed("node", "component"), "component").checkpoint()
+
+
 def _links(sets: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
     """Links within each group of rows by `keys`: between the sets of side 0 and 1, or within side 0 if
     there is no other."""
@@ -186,8 +198,9 @@ def _links(sets: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
         runs = table.column("runs").combine_chunks()
         values, ends = np.asarray(runs.flatten()).view(np.uint64), np.concatenate(([0], np.cumsum(np.asarray(runs.value_lengths()))))
         found = [values[a:b] for a, b in zip(ends, ends[1:])]
-        first = int((np.asarray(table.column("side")) == 0).sum())
-        links = similar_sets(found[:first], found[first:] or None, np.asarray(table.column("component")), percent)
+        first, component = int((np.asarray(table.column("side")) == 0).sum()), np.asarray(table.column("component"))
+        apart = (component != component[0]).any()
+        links = similar_sets(found[:first], found[first:] or None, component, percent) if apart else []
         node = np.asarray(table.column("node"))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": node[a], "b": node[b]})
@@ -241,10 +254,13 @@ def signed(texts: DataFrame, like: Likeness) -> DataFrame:
     return texts.mapInArrow(sign, f"{schema}, size long, keys array<long>").checkpoint()
 
 
-def similar_links(texts: DataFrame, signatures: DataFrame, like: Likeness, block_sets: int = BLOCK_SETS) -> DataFrame:
+def similar_links(
+    texts: DataFrame, signatures: DataFrame, like: Likeness, block_sets: int = BLOCK_SETS, roots: DataFrame | None = None
+) -> DataFrame:
     """Links `a`, `b` that join all similar texts, directly or through others.
 
-    `texts` has `node` (a hash of the text) and `text`, and `signatures` what `signed` makes of them.
+    `texts` has `node` (a hash of the text) and `text`, and `signatures` what `signed` makes of them. `roots`
+    has `node` and `root` of texts that are joined already; their links are returned with the others.
     """
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,14 +268,17 @@ def similar_links(texts: DataFrame, signatures: DataFrame, like: Likeness, block
             runs = pa.array([s.view(np.int64) for s in like.sets_of(batch.column("text"))], pa.list_(pa.int64()))
             yield pa.record_batch([batch.column("node"), runs], names=["node", "runs"])
 
-    families = _families(signatures)
+    families = _families_of_sets(signatures, roots)
     sizes = signatures.select("node", "size").distinct().join(families, "node")
     placed = in_order(sizes, None, [F.asc("family"), F.asc("size"), F.asc("node")])
     wanted = texts.select("node", "text").join(families, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     sets = wanted.mapInArrow(sets_of, "node long, runs array<long>").join(placed, "node")
     block = F.floor(F.col("place") / block_sets).alias("block")
-    sets = sets.select("node", "family", "place", block, "runs", F.col("node").alias("component")).checkpoint()
-    return _links_across(sets, _links(sets.withColumn("side", F.lit(0)), ["block"], like.percent), like.percent)
+    sets = sets.select("node", "family", "place", block, "runs", "component").checkpoint()
+    links = _links(sets.withColumn("side", F.lit(0)), ["block"], like.percent)
+    if roots is not None:
+        links = links.union(roots.select("node", "root"))
+    return _links_across(sets, links, like.percent)
 
 
 def similarity_components(documents: DataFrame, like: Likeness = Likeness(), block_sets: int = BLOCK_SETS) -> DataFrame:
