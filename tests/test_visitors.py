@@ -73,6 +73,13 @@ def test_a_long_chain_takes_few_rounds(spark, tmp_path):
     assert len(list(tmp_path.glob("moves-*"))) < 30
 
 
+def test_a_large_star_takes_two_rounds(spark, tmp_path):
+    links = spark.range(1, 3000).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    found = connected_components(links, str(tmp_path)).collect()
+    assert len(found) == 3000 and len({root for _, root in found}) == 1
+    assert len(list(tmp_path.glob("moves-*"))) <= 2
+
+
 @pytest.mark.parametrize("name", ["user_retention", "inactivity_sessions", "linked_accounts"])
 def test_odd_tables(spark, data_dir, name):
     odd = data_dir / "odd"
@@ -93,6 +100,7 @@ def test_ledger_carries_keywords_over_hours_and_can_run_again(spark, tmp_path):
     rows = [row(0, "lamp"), row(0, "desk"), row(5, paid="7"), row(7200, "", "7, 8,x"), row(7201, "chair"), row(7300, None, "7"), row(7300, paid="7")]
     actions = frames(spark, actions=rows + rows)[0]
     empty = spark.createDataFrame([], "change_id long, user_id long, updated_at timestamp_ntz, age int, professional string, city string, sex string")
+    # Made up for the test: a message that was cut off.
     feed = spark.createDataFrame([(1, 0, START, None, "{")], FEED_SCHEMA)
     for _ in range(2):
         write_ledger(actions, feed, empty, str(tmp_path))

@@ -10,8 +10,8 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """One row per linked node: `node` and `root`, which is the same node for all that are connected.
 
     `links` has the columns `a` and `b`. Each round moves every node to that neighbour which comes first in
-    an order drawn anew for the round, and keeps the links between the nodes that are left. The new
-    order halves even a chain of ascending ids in every round. Rounds are written below `folder`, so a
+    a random order, and keeps the links between the nodes that are left. Each order serves two rounds. The
+    first about halves even a chain of ascending ids, the second ends a star, whatever its size. Rounds are written below `folder`, so a
     lost executor repeats one round at most, and no part of the graph is gathered in one place.
     """
     spark = links.sparkSession
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(path)
 
     def placed(node: str):
-        return F.struct(F.xxhash64(node, F.lit(len(rounds))).alias("place"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node, F.lit(len(rounds) // 2)).alias("place"), F.col(node).alias("node"))
 
     while True:
         both = edges.union(edges.select("b", "a"))
