@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlens.llm import prefix_trie, resampling, signature_trees
+from visitlens.llm.components import connected_components
 from visitlens.llm.ordered import in_order
 from visitlens.llm.tree_totals import totals_in_memory
 
@@ -162,6 +163,32 @@ def test_similar_sets_always_share_a_part():
             assert len(np.intersect1d(signature_trees.part_keys(base, 90), signature_trees.part_keys(np.sort(kept), 90)))
 
 
+def test_similar_sets_always_share_a_rarest_element():
+    rng = np.random.default_rng(4)
+    levels = rng.integers(0, 3, 1 << 18, dtype=np.uint8)  # many elements are equally frequent
+    for size in (1, 2, 4, 5, 6, 9, 10, 40, 77, 300, 1500):
+        for _ in range(60):
+            base = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+            removed = int(rng.integers(0, len(base) // 5 + 1))  # the most that leaves four fifths in common
+            kept = np.sort(rng.permutation(base)[removed:])
+            assert len(np.intersect1d(signature_trees.rarest(base, 80, levels), signature_trees.rarest(kept, 80, levels)))
+
+
+@pytest.mark.parametrize("task_links", [0, 40, 1 << 20])
+def test_components_are_the_same_in_one_task_and_in_many(spark, task_links):
+    rng = random.Random(8)
+    links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(300, 300), (None, 7), (7, None)]
+    links += [(rng.randrange(200, 280), rng.randrange(200, 280)) for _ in range(50)]
+    root = {node: node for link in links if None not in link and link[0] != link[1] for node in link}
+    for _ in root:
+        for a, b in links:
+            if a in root and b in root:
+                root[a] = root[b] = min(root[a], root[b])
+    got = connected_components(spark.createDataFrame(links, "a long, b long"), task_links).collect()
+    assert sorted((r["node"], r["root"]) for r in got) == sorted(root.items())
+    assert connected_components(spark.createDataFrame([], "a long, b long"), task_links).collect() == []
+
+
 def test_no_documents_give_no_components(documents):
     assert signature_trees.similarity_components(documents()).collect() == []
 

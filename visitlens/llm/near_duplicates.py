@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType
 
 from visitlens.llm.arrow import give_memory_back, ragged_arange, slices
 from visitlens.llm.components import connected_components
-from visitlens.llm.signature_trees import Likeness, signed, similar_links
+from visitlens.llm.signature_trees import Likeness, frequency_levels, signed, similar_links
 from visitlens.llm.words import PLAIN_WORDS, hash_shingles, hash_words, mix
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -161,14 +161,12 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
 
     rest = compared.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    unsettled = rest.join(mixed, "bucket", "left_semi").select("node").distinct().checkpoint()
+    unsettled = rest.join(mixed, "bucket", "left_semi").select("node", F.col("root").alias("component")).distinct().checkpoint()
     if unsettled.isEmpty():
         return links
-    again = texts.join(unsettled, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    for weighted in (False, True):
-        like = Likeness(SHINGLE_WORDS, round(100 * SIMILARITY), PLAIN_WORDS, weighted)
-        links = links.union(similar_links(again, signed(again, like), like))
-    return links
+    again = texts.dropDuplicates(["node"]).join(unsettled, "node").select("node", "component", "text").checkpoint()
+    like = Likeness(SHINGLE_WORDS, round(100 * SIMILARITY), PLAIN_WORDS, repeats=True)
+    return links.union(similar_links(again, signed(again, like, frequency_levels(again, like)), like))
 
 
 def _with_roots(documents: DataFrame) -> DataFrame:

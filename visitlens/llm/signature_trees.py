@@ -8,7 +8,8 @@ sizes what is needed. Pairs of leaves that remain are compared exactly.
 Which sets get into a tree together is settled first, without loss. Two sets with a similarity of at least
 t differ in few elements for their size. Deal all elements into more parts than that by a hash, and some part
 is the same in both. So sets that share no part need no comparison, and those that do, directly or through
-others, form a family. Families stand next to each other in blocks of bounded size, one tree each.
+others, form a family. Where sets have much in common without being similar, their rarest elements serve
+instead of parts, and fewer meet. Families stand next to each other in blocks of bounded size, one tree each.
 
 The links join all similar documents into components; pairs that are in one component already are skipped.
 """
@@ -37,26 +38,28 @@ BLOCK_SETS, FAN_OUT = 1024, 8
 class Likeness:
     """What counts as similar: sets of runs of `run_words` words that are `percent` percent alike or more.
 
-    With `weighted`, a run that occurs three times is three elements of a set instead of one, and texts
-    without repeated runs, for which that changes nothing, have no elements.
+    With `repeats`, a text that repeats runs has a second set, in which a run that occurs three times is three
+    elements instead of one. Such sets are compared with each other only.
     """
 
     run_words: int = 3
     percent: int = 90
     words: Alphabet = Alphabet.of(WHITE_SPACE, fold_case=True)
-    weighted: bool = False
+    repeats: bool = False
 
-    def sets_of(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's set, as sorted hashes. A text of fewer words, but one, has one run of all of them."""
+    def sets_of(self, texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+        """Text numbers and their sets, as sorted hashes. A text of fewer words, but one, has one run of all
+        of them."""
         runs, bounds = hash_shingles(*hash_words(texts, self.words), self.run_words)
-        return [self._elements(runs[a:b]) for a, b in zip(bounds, bounds[1:])]
-
-    def _elements(self, runs: np.ndarray) -> np.ndarray:
-        distinct, counts = np.unique(runs, return_counts=True)
-        if not self.weighted:
-            return distinct
-        repeats = ragged_arange(counts).astype(np.uint64)
-        return np.sort(mix(np.repeat(distinct, counts) + mix(repeats))) if len(runs) > len(distinct) else distinct[:0]
+        owners, sets = [], []
+        for text, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            distinct, counts = np.unique(runs[start:end], return_counts=True)
+            owners.append(text)
+            sets.append(distinct)
+            if self.repeats and len(distinct) < end - start:
+                owners.append(text)
+                sets.append(np.sort(mix(np.repeat(distinct, counts) + mix(ragged_arange(counts).astype(np.uint64) + np.uint64(1)))))
+        return pa.array(owners, pa.int64()), sets
 
 
 def _bands() -> list[int]:
@@ -68,6 +71,8 @@ def _bands() -> list[int]:
 
 
 _BANDS = np.array(_bands())
+_LEVEL_BITS = 18
+_LEVEL_SHIFT = np.uint64(64 - _LEVEL_BITS)
 
 
 def part_keys(runs: np.ndarray, percent: int) -> np.ndarray:
@@ -94,6 +99,37 @@ def part_keys(runs: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def rarest(runs: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """Keys of which two sets share at least one if their similarity is `percent` or more: the elements that
+    come first in one order of all elements, as many as can be missing in the partner and one more.
+
+    The order goes by `frequency_levels`, so elements that many texts have come last and rarely are keys.
+    """
+    first = np.lexsort((runs, levels[runs >> _LEVEL_SHIFT]))[: len(runs) * (100 - percent) // 100 + 1]
+    return runs[first].view(np.int64)
+
+
+def frequency_levels(texts: DataFrame, like: Likeness) -> np.ndarray:
+    """How frequent elements are, on a logarithmic scale, for each of 2^18 ranges of their hashes.
+
+    Ranges hold many elements, so levels tell only which ones stand out. As an order that is enough, and its
+    size doesn't grow with the texts.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _LEVEL_BITS, np.int64)
+        for batch in slices(batches, 1 << 20, 1024):
+            for elements in like.sets_of(batch.column("text"))[1]:
+                np.add.at(counts, (elements >> _LEVEL_SHIFT).astype(np.int64), 1)
+        found = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(found), pa.array(counts[found])], names=["range", "n"])
+
+    totals = texts.select("text").mapInArrow(tally, "range long, n long").groupBy("range").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(1 << _LEVEL_BITS, np.uint8)
+    levels[np.asarray(totals.column("range"))] = np.minimum(4 * np.log2(np.asarray(totals.column("n"))), 255)
+    return levels
+
+
 class SignatureTree:
     """Bitmaps and size ranges over sets, level by level from the leaves up."""
 
@@ -170,9 +206,11 @@ def similar_sets(left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None,
 
 
 def _families(signatures: DataFrame) -> DataFrame:
-    """`node` and `family` of all sets that share a part with another, directly or through others."""
-    keys = signatures.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b != high").select("key", "b")
+    """`node` and `family` of all sets that share a part with one of another component, directly or through
+    others."""
+    keys = signatures.select("node", "component", F.explode("keys").alias("key"))
+    ends = F.min("component").alias("low"), F.max("component").alias("high")
+    shared = keys.groupBy("key").agg(F.min("node").alias("b"), *ends).where("low != high").select("key", "b")
     edges = keys.join(shared, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct().checkpoint()
     return connected_components(edges).withColumnRenamed("root", "family")
 
@@ -196,21 +234,20 @@ def _links(sets: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
 
 
 def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets with the component that the links put them into."""
-    roots = connected_components(links)
+    """The sets with the component that the links put them into, beside the one they had."""
+    roots = connected_components(links.union(sets.select("node", "component")))
     return sets.drop("component").join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
 def _links_across(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """`links` and those between blocks of families that fill more than one. Neighbouring blocks come
     first; most others hold nothing but one component by then, and needn't meet."""
-    wide = sets.groupBy("family").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high").select("family")
-    wide = wide.checkpoint()
-    if wide.isEmpty():
-        return links
-    sets = sets.join(wide, "family", "left_semi")
+    span = sets.groupBy("family").agg((F.max("block") - F.min("block")).alias("span")).where("span > 0").checkpoint()
     for neighbours in (True, False):
-        joined = _joined(sets, links).checkpoint()
+        wide = span if neighbours else span.where("span > 1")
+        if wide.isEmpty():
+            break
+        joined = _joined(sets.join(wide, "family", "left_semi"), links).checkpoint()
         size = F.size("runs")
         blocks = joined.groupBy("family", "block").agg(
             F.min(size).alias("small"), F.max(size).alias("large"), F.min("component").alias("low"), F.max("component").alias("high")
@@ -227,38 +264,49 @@ def _links_across(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def signed(texts: DataFrame, like: Likeness) -> DataFrame:
-    """All columns but `text`, with `size` of the text's set and `keys`, of which similar sets share one."""
+def signed(texts: DataFrame, like: Likeness, levels: np.ndarray | None = None) -> DataFrame:
+    """A row for each set of each text: all columns but `text`, with `size` of the set and `keys`, of which
+    similar sets share one.
+
+    With `frequency_levels`, which take a pass of their own, keys are the `rarest` elements. That pays where
+    texts have much in common without being similar.
+    """
     kept = [c for c in texts.columns if c != "text"]
     schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept)
 
+    def keys_of(runs: np.ndarray) -> np.ndarray:
+        return part_keys(runs, like.percent) if levels is None else rarest(runs, like.percent, levels)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20, 1024):
-            sets = like.sets_of(batch.column("text"))
-            keys = pa.array([part_keys(s, like.percent) if len(s) else None for s in sets], pa.list_(pa.int64()))
-            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array([len(s) for s in sets]), keys], names=[*kept, "size", "keys"])
+            owners, sets = like.sets_of(batch.column("text"))
+            keys = pa.array([keys_of(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
+            sizes = pa.array([len(s) for s in sets])
+            yield pa.record_batch([*(batch.column(c).take(owners) for c in kept), sizes, keys], names=[*kept, "size", "keys"])
 
     return texts.mapInArrow(sign, f"{schema}, size long, keys array<long>").checkpoint()
 
 
 def similar_links(texts: DataFrame, signatures: DataFrame, like: Likeness, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """Links `a`, `b` that join all similar texts, directly or through others.
+    """Links `a`, `b` that join all similar texts of different components, directly or through others.
 
-    `texts` has `node` (a hash of the text) and `text`, and `signatures` what `signed` makes of them.
+    `texts` has `node` (a hash of the text) and `text`, and `signatures` what `signed` makes of them, with
+    the `component` that a node is known to be in (the node itself if none).
     """
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20, 1024):
-            runs = pa.array([s.view(np.int64) for s in like.sets_of(batch.column("text"))], pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column("node"), runs], names=["node", "runs"])
+            owners, sets = like.sets_of(batch.column("text"))
+            runs = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column("node").take(owners), pa.array([len(s) for s in sets]), runs], names=["node", "size", "runs"])
 
     families = _families(signatures)
-    sizes = signatures.select("node", "size").distinct().join(families, "node")
+    sizes = signatures.select("node", "component", "size").distinct().join(families, "node")
     placed = in_order(sizes, None, [F.asc("family"), F.asc("size"), F.asc("node")])
     wanted = texts.select("node", "text").join(families, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    sets = wanted.mapInArrow(sets_of, "node long, runs array<long>").join(placed, "node")
+    sets = wanted.mapInArrow(sets_of, "node long, size long, runs array<long>").join(placed, ["node", "size"])
     block = F.floor(F.col("place") / block_sets).alias("block")
-    sets = sets.select("node", "family", "place", block, "runs", F.col("node").alias("component")).checkpoint()
+    sets = sets.select("node", "family", "place", block, "runs", "component").checkpoint()
     return _links_across(sets, _links(sets.withColumn("side", F.lit(0)), ["block"], like.percent), like.percent)
 
 
@@ -272,7 +320,7 @@ def similarity_components(documents: DataFrame, like: Likeness = Likeness(), blo
     """
     named = documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
     signatures = signed(named, like)
-    roots = connected_components(similar_links(named, signatures, like, block_sets))
+    roots = connected_components(similar_links(named, signatures.withColumn("component", F.col("node")), like, block_sets))
     rows = signatures.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("node")).alias("node"))
     rows = rows.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")).checkpoint()
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
