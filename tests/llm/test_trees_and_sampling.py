@@ -189,6 +189,14 @@ def test_components_are_the_same_in_one_task_and_in_many(spark, task_links):
     assert connected_components(spark.createDataFrame([], "a long, b long"), task_links).collect() == []
 
 
+def test_texts_without_similar_ones_are_left_out_unshuffled(spark):
+    texts = spark.range(20_000).selectExpr("xxhash64(id) as node", "string(id) as text", "id")
+    nodes = texts.where("id % 100 = 0").select("node")
+    found = signature_trees.possibly_among(texts.select("node", "text"), nodes)
+    kept = {int(row["text"]) for row in found.collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 250
+
+
 def test_no_documents_give_no_components(documents):
     assert signature_trees.similarity_components(documents()).collect() == []
 

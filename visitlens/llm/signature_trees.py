@@ -287,6 +287,16 @@ def signed(texts: DataFrame, like: Likeness, levels: np.ndarray | None = None) -
     return texts.mapInArrow(sign, f"{schema}, size long, keys array<long>").checkpoint()
 
 
+def possibly_among(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`texts` without most of those whose `node` is not in `nodes`, and with all others.
+
+    Each node sets one of 2^26 bits. Their table is broadcast, so no text is shuffled, and never exceeds 2^20 rows.
+    """
+    word, bit = F.shiftrightunsigned("node", 44).alias("_word"), "cast(node & 63 as int)"
+    bits = nodes.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("_bits"))
+    return texts.withColumn("_word", word).join(F.broadcast(bits), "_word").where(f"bit_get(_bits, {bit}) = 1").select(texts.columns)
+
+
 def similar_links(texts: DataFrame, signatures: DataFrame, like: Likeness, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Links `a`, `b` that join all similar texts of different components, directly or through others.
 
@@ -303,7 +313,7 @@ def similar_links(texts: DataFrame, signatures: DataFrame, like: Likeness, block
     families = _families(signatures)
     sizes = signatures.select("node", "component", "size").distinct().join(families, "node")
     placed = in_order(sizes, None, [F.asc("family"), F.asc("size"), F.asc("node")])
-    wanted = texts.select("node", "text").join(families, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    wanted = possibly_among(texts.select("node", "text"), families).join(families.select("node"), "node").groupBy("node").agg(F.first("text").alias("text"))
     sets = wanted.mapInArrow(sets_of, "node long, size long, runs array<long>").join(placed, ["node", "size"])
     block = F.floor(F.col("place") / block_sets).alias("block")
     sets = sets.select("node", "family", "place", block, "runs", "component").checkpoint()
