@@ -152,3 +152,10 @@ def test_erased_users_leave_no_row_and_others_keep_theirs(spark, data_dir, tmp_p
     assert spark_rows(account.where("table = 'log'").select("date", "rows_erased")) == spark_rows(gone)
     erase()
     assert spark_rows(erasure.read_account(spark, f"{root}/request")) == spark_rows(account)
+
+
+def test_erasure_does_not_shuffle_stored_rows(spark):
+    stored = spark.range(1000).withColumnRenamed("id", "user_id")
+    for how in ("left_semi", "left_anti"):
+        plan = stored.join(erasure._requested(spark, [1, 7]), "user_id", how)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -38,6 +38,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACTION_SCHEMA).parquet(path).select(ACTION_SCHEMA.names)
 
 
+def _requested(spark: SparkSession, user_ids: Iterable[int]) -> DataFrame:
+    """The users' ids, which come from the caller's memory. Every task gets them all, so stored rows are
+    neither shuffled nor sorted to find or drop those of the users."""
+    return F.broadcast(spark.createDataFrame([(int(i),) for i in set(user_ids)], "user_id long"))
+
+
 def _affected(stored: DataFrame, ids: DataFrame, table: str, by_date: bool) -> DataFrame:
     """Each folder of `stored` with rows of the users, its landing day, and how many rows those are."""
     folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
@@ -68,7 +74,7 @@ def erase_users(spark: SparkSession, user_ids: Iterable[int], log: str, tables:
     """
     if path_exists(spark, f"{request}/done/_SUCCESS"):
         return
-    ids = spark.createDataFrame([(int(i),) for i in set(user_ids)], "user_id long")
+    ids = _requested(spark, user_ids)
     if not path_exists(spark, f"{request}/account/_SUCCESS"):
         _prepare(spark, ids, log, tables, request)
     account = spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{request}/account")
