@@ -41,13 +41,13 @@ from visitlens.sources.feed import FEED_ROW_COLUMNS, action_rows_from_payload, c
 from visitlens.sources.sinks import overwrite_partitions, path_exists, read_partitioned
 
 
-def feed_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed as a stream of Parquet files arriving in `folder`."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def feed_file_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The feed as a stream of Parquet files arriving in `folder`. With None, a micro-batch takes
+    all files that have arrived, and its tasks share them."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def run_query(query_writer, trigger_once: bool) -> StreamingQuery:
