@@ -127,10 +127,11 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def accepted_action_stream(feed: DataFrame) -> DataFrame:
-    """Accepted feed actions, resent copies dropped (streaming de-duplication on payload
-    text, kept in the state store), with the twelve action columns."""
-    classified = classify(feed).where(F.col("reason").isNull()).select("payload")
-    unique = classified.dropDuplicates(["payload"])
+    """Accepted feed actions, resent copies dropped, with the twelve action columns. The state
+    store keeps the SHA-256 of each payload, as the ingest does, not its text."""
+    payload_hash = F.unhex(F.sha2("payload", 256)).alias("payload_hash")
+    classified = classify(feed).where(F.col("reason").isNull()).select("payload", payload_hash)
+    unique = classified.dropDuplicates(["payload_hash"]).select("payload")
     return action_rows_from_payload(unique)
 
 
