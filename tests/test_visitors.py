@@ -15,8 +15,8 @@ from visitlens.plans.ledger import read_ledger, write_ledger
 from visitlens.schemas import FEED_SCHEMA
 from visitlens.sources.feed import accepted_actions
 from visitlens.sources.tables import scan_feed
-from visitlens.streaming.crawlers import read_crawler_accounts, start_crawler_accounts
-from visitlens.streaming.feed_jobs import feed_file_stream
+from visitlens.streaming.crawlers import _loads, read_crawler_accounts, start_crawler_accounts
+from visitlens.streaming.feed_jobs import accepted_action_stream, feed_file_stream, start_ingest
 
 START = dt.datetime(2024, 1, 1, 23, 50)
 
@@ -122,3 +122,23 @@ def test_crawlers_are_found_in_any_order_of_arrival(spark, tmp_path):
         start_crawler_accounts(stream, f"{tmp_path}/flagged", f"{tmp_path}/progress", window=20, limit=9).awaitTermination()
     got = sorted(map(tuple, read_crawler_accounts(spark, f"{tmp_path}/flagged").collect()))
     assert got == [(1, START + dt.timedelta(seconds=18), 10), (3, START + dt.timedelta(seconds=1000), 30)]
+
+
+def test_loads_are_computed_for_changed_blocks_only(spark):
+    counts = spark.createDataFrame([(1, 5, 2), (1, 12, 3), (1, 95, 4), (2, 12, 9)], "user_id long, second long, actions long")
+    got = _loads(counts, counts.where("user_id = 1 and second = 12"), window=10).select("user_id", "second", "load")
+    assert sorted(map(tuple, got.collect())) == [(1, 12, 5)]
+
+
+def test_one_batch_takes_all_files_that_have_arrived(spark, tmp_path):
+    messages = [(i, 0, START, None, f'{{"page_id": {i}, "action_time": "{at(i)}"}}') for i in range(40)]  # made up
+    spark.createDataFrame(messages, FEED_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/feed")
+    stream = feed_file_stream(spark, f"{tmp_path}/feed", files_per_trigger=None)
+    start_ingest(stream, f"{tmp_path}/actions", f"{tmp_path}/quarantine", f"{tmp_path}/progress").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/actions").groupBy("batch_id").count().collect()
+    assert [row["count"] for row in stored] == [40]
+
+
+def test_state_keeps_hashes_of_payloads(spark, tmp_path):
+    actions = accepted_action_stream(feed_file_stream(spark, str(tmp_path)))
+    assert "Deduplicate [payload_hash" in actions._jdf.queryExecution().analyzed().toString()

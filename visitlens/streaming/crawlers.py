@@ -3,52 +3,35 @@
 An account's load at one of its actions is the number of its actions in the `window` seconds up to and
 including that one. An account is flagged once a load exceeds `limit`.
 
-State is kept per account and block of `window` seconds. Each action also goes to the following block, so a block
-knows all that its loads depend on, and an account with a large part of the feed is spread over its blocks. An
-action that arrives days late changes its own two blocks only. More actions can only raise a load, so
-the results of all batches merge into the earliest time and the greatest load.
+Each micro-batch stores its actions as counts per account and second. Loads are computed anew only for blocks of
+`window` seconds that the batch adds to, from the counts of such a block and the one before, so an account with a
+large part of the feed is spread over its blocks. An action that arrives days late changes its own two blocks only.
+More actions can only raise a load, so the results of all batches merge into the earliest time and the greatest load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from visitlens.functions.timeparse import epoch_seconds, from_epoch_seconds, try_parse_action_time
 from visitlens.sources.sinks import read_partitioned
 from visitlens.streaming.feed_jobs import accepted_action_stream, run_query
 
 _FLAGGED = "user_id bigint, flagged_at timestamp_ntz, peak_actions bigint"
+_COUNTS = "user_id bigint, second bigint, actions bigint, batch_id bigint"
 
 
-def _load_counter(window: int, limit: int):
-    """The stateful step: adds a block's new actions to its counts per second and reports it if a load is over the limit."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user, block = key
-        # Counts of the seconds of the block before, then of the block itself.
-        counts = np.zeros(2 * window, dtype=np.int64)
-        if state.exists:
-            seconds, stored = np.frombuffer(state.get[0], dtype=np.int64).reshape(2, -1)
-            counts[seconds] = stored
-        for batch in batches:
-            counts += np.bincount(batch["second"].to_numpy() - (block - 1) * window, minlength=2 * window)
-        seconds = np.flatnonzero(counts)
-        state.update((np.stack([seconds, counts[seconds]]).tobytes(),))
-
-        up_to = np.cumsum(counts)
-        loads = np.where(counts[window:] > 0, up_to[window:] - up_to[:window], 0)
-        over = np.flatnonzero(loads > limit)
-        if len(over):
-            yield pd.DataFrame({"user_id": [user], "flagged": [block * window + over[0]], "peak_actions": [loads.max()]})
-
-    return update
+def _loads(counts: DataFrame, added: DataFrame, window: int) -> DataFrame:
+    """The load of each account at each second with actions, in all blocks that `added` can change."""
+    block = F.floor(F.col("second") / window)
+    both = F.explode(F.array(block, block + 1)).alias("block")  # a block's loads reach back into the one before
+    changed = added.select("user_id", both).distinct()
+    seconds = counts.select("user_id", "second", "actions", both).join(changed, ["user_id", "block"], "left_semi")
+    seconds = seconds.groupBy("user_id", "block", "second").agg(F.sum("actions").alias("actions"))
+    reach = Window.partitionBy("user_id", "block").orderBy("second").rangeBetween(1 - window, 0)
+    return seconds.withColumn("load", F.sum("actions").over(reach)).where(F.col("block") == block)
 
 
 def start_crawler_accounts(
@@ -61,32 +44,35 @@ def start_crawler_accounts(
 ) -> StreamingQuery:
     """Keep the table of flagged accounts at `table_path` current as feed messages arrive.
 
-    Actions without a user are left out. A batch replayed after a stop replaces its own rows and no others.
+    Actions without a user are left out. The counts are part of the query's progress and lie in its checkpoint
+    folder. A batch replayed after a stop replaces its own rows and no others.
     """
     if window < 1:
         raise ValueError("window must be at least one second")
     second = epoch_seconds(try_parse_action_time("action_time")).alias("second")
     acted = accepted_action_stream(feed).where(F.col("user_id").isNotNull()).select("user_id", second)
-    block = F.floor(F.col("second") / window)
-    loads = (
-        acted.select("user_id", "second", F.explode(F.array(block, block + 1)).alias("block"))
-        .groupBy("user_id", "block")
-        .applyInPandasWithState(
-            _load_counter(window, limit),
-            outputStructType="user_id bigint, flagged bigint, peak_actions bigint",
-            stateStructType="counts binary",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-    def write_flagged(over: DataFrame, batch_id: int) -> None:
-        flagged = over.groupBy("user_id").agg(
-            from_epoch_seconds(F.min("flagged")).alias("flagged_at"), F.max("peak_actions").alias("peak_actions")
+    counts_path = f"{checkpoint_path.rstrip('/')}/action_counts"
+
+    def write_flagged(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counted = batch.groupBy("user_id", "second").agg(F.count("*").alias("actions"))
+        counted.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
+        counts = spark.read.schema(_COUNTS).parquet(counts_path).where(F.col("batch_id") <= batch_id)
+        added = counts.where(F.col("batch_id") == batch_id)
+        first, last = added.agg(F.min("second"), F.max("second")).first()
+        if first is None:
+            return
+        # Files of other times are skipped by their statistics.
+        near = counts.where(F.col("second").between(first - 2 * window, last + 2 * window))
+        flagged = (
+            _loads(near, added, window)
+            .where(F.col("load") > limit)
+            .groupBy("user_id")
+            .agg(from_epoch_seconds(F.min("second")).alias("flagged_at"), F.max("load").alias("peak_actions"))
         )
         flagged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
-    writer = loads.writeStream.foreachBatch(write_flagged).option("checkpointLocation", checkpoint_path).outputMode("update")
+    writer = acted.writeStream.foreachBatch(write_flagged).option("checkpointLocation", checkpoint_path).outputMode("append")
     return run_query(writer, available_now)
 
 
