@@ -7,7 +7,7 @@ date-limited report. Each is one or two partial aggregations; no raw group is co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.timeparse import date_or_null, try_parse_action_time
@@ -35,11 +35,24 @@ def _stack(one_row: DataFrame, names: list[str], key: str, value: str) -> DataFr
     )
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """SHA-256 of a row's values; equal only for rows equal in all `columns`, nulls equal."""
+
+    def part(name: str) -> Column:
+        # With its length before it, a value cannot run into the next.
+        value = F.col(name).cast("string").cast("binary")
+        length = F.octet_length(value).cast("string").cast("binary")
+        return F.coalesce(F.concat(length, F.lit(b":"), value), F.lit(b"-"))
+
+    return F.unhex(F.sha2(F.concat(*[part(c) for c in columns]), 256))
+
+
 def action_quality_report(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of the action log failing each check, always all seven checks.
 
     Row-level checks share one aggregation. `repeated_row` counts copies beyond the first
-    of rows equal in all twelve columns (a group-by on every column, nulls equal).
+    of rows equal in all twelve columns, nulls equal. Nearly every row is a group of its own, so
+    rows are grouped by their hash: a task holds 32 bytes a row and not its texts.
     `no_profile` first reduces the log to one count per user id, so the anti join with the
     profiles shuffles at most one row per user, however skewed the log is.
     """
@@ -55,7 +68,7 @@ def action_quality_report(actions: DataFrame, users: DataFrame) -> DataFrame:
         ).alias("late_landing"),
     )
     repeated = (
-        actions.groupBy(*ACTION_COLUMNS)
+        actions.groupBy(_row_hash(ACTION_COLUMNS).alias("row_hash"))
         .count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_row"))
     )
