@@ -110,7 +110,12 @@ def session_day_partials(actions: DataFrame) -> DataFrame:
         "click_category_id",
         parse_action_time("action_time").alias("t"),
     )
-    return typed.groupBy("session_id", "day").agg(
+    return session_states(typed, ["day"])
+
+
+def session_states(typed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Roll-up state of each session (and `keys`) over actions whose typed time is `t`."""
+    return typed.groupBy("session_id", *(keys or [])).agg(
         F.min("user_id").alias("user_id"),
         _keyword_set().alias("search_keywords"),
         _category_set().alias("click_category_ids"),

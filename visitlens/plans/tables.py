@@ -36,6 +36,7 @@ from visitlens.schemas import (
     REPORT_SCHEMA,
     SESSION_COLUMNS,
     SESSION_SCHEMA,
+    SESSION_STATE_SCHEMA,
     USER_COLUMNS,
     USER_SCHEMA,
 )
@@ -79,18 +80,8 @@ def read_action_days(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, ACTION_SCHEMA, ACTION_COLUMNS)
 
 
-_PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("search_keywords", T.ArrayType(T.StringType())),
-        T.StructField("click_category_ids", T.ArrayType(T.LongType())),
-        T.StructField("step_length", T.LongType()),
-        T.StructField("start_time", T.TimestampNTZType()),
-        T.StructField("end_time", T.TimestampNTZType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
+_PARTIAL_SCHEMA = T.StructType(SESSION_STATE_SCHEMA.fields + [T.StructField("day", T.DateType())])
+
 
 def upsert_session_day(spark: SparkSession, actions: DataFrame, table_path: str, day) -> None:
     """Merge one landing day's actions into the session table at `table_path`.

@@ -91,6 +91,19 @@ SESSION_SCHEMA = T.StructType(
 SESSION_COLUMNS = [f.name for f in SESSION_SCHEMA.fields]
 ENRICHED_COLUMNS = SESSION_COLUMNS + PROFILE_COLUMNS
 
+# What a part of a session's actions adds to its row; such states merge into session rows.
+SESSION_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("search_keywords", T.ArrayType(T.StringType())),
+        T.StructField("click_category_ids", T.ArrayType(T.LongType())),
+        T.StructField("step_length", T.LongType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("end_time", T.TimestampNTZType()),
+    ]
+)
+
 # Session-duration buckets of the report: (label, lowest second, highest second or None for
 # open-ended). The labels overlap at their edges but the ranges do not; 0 seconds is in none.
 VISIT_LENGTH_BUCKETS = [

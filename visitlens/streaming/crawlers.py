@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions.timeparse import epoch_seconds, from_epoch_seconds, try_parse_action_time
 from visitlens.sources.sinks import read_partitioned
-from visitlens.streaming.feed_jobs import accepted_action_stream, run_query
+from visitlens.streaming.feed_jobs import accepted_messages, new_rows, run_query
 
 _FLAGGED = "user_id bigint, flagged_at timestamp_ntz, peak_actions bigint"
 _COUNTS = "user_id bigint, second bigint, actions bigint, batch_id bigint"
@@ -44,18 +44,20 @@ def start_crawler_accounts(
 ) -> StreamingQuery:
     """Keep the table of flagged accounts at `table_path` current as feed messages arrive.
 
-    Actions without a user are left out. The counts are part of the query's progress and lie in its checkpoint
-    folder. A batch replayed after a stop replaces its own rows and no others.
+    Actions without a user are left out. The counts and the messages seen so far are part of the query's progress
+    and lie in its checkpoint folder. A batch replayed after a stop replaces its own rows and no others.
     """
     if window < 1:
         raise ValueError("window must be at least one second")
     second = epoch_seconds(try_parse_action_time("action_time")).alias("second")
-    acted = accepted_action_stream(feed).where(F.col("user_id").isNotNull()).select("user_id", second)
+    acted = accepted_messages(feed).where(F.col("user_id").isNotNull()).select("payload_hash", "user_id", second)
+    seen_path = f"{checkpoint_path.rstrip('/')}/seen_messages"
     counts_path = f"{checkpoint_path.rstrip('/')}/action_counts"
 
     def write_flagged(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted = batch.groupBy("user_id", "second").agg(F.count("*").alias("actions"))
+        acts = new_rows(batch, ["payload_hash"], "second", seen_path, batch_id)
+        counted = acts.groupBy("user_id", "second").agg(F.count("*").alias("actions"))
         counted.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
         counts = spark.read.schema(_COUNTS).parquet(counts_path).where(F.col("batch_id") <= batch_id)
         added = counts.where(F.col("batch_id") == batch_id)

@@ -10,9 +10,9 @@ checkpoint folder, so a stopped query restarts where it left off.
   restarts. Each micro-batch writes its own `batch_id=N` partition with overwrite, so a
   batch replayed after a failure replaces its earlier attempt instead of adding to it; a
   payload already stored by an earlier batch is dropped with an anti join on its hash.
-* `start_session_rollup`: a stateful `groupBy(session_id)` over the accepted, de-duplicated
-  actions (late ones included); each micro-batch's changed sessions are stored in a folder of
-  their own, and reading takes each session's newest row.
+* `start_session_rollup`: sessions of the accepted, de-duplicated actions (late ones included).
+  Each micro-batch stores what it adds to its sessions in a folder of its own, and reading merges
+  the batches.
 * `start_hourly_counts`: actions, sessions and users per clock hour of action time.
 * `start_session_report`: one task's report row, rewritten after every micro-batch.
 """
@@ -20,22 +20,22 @@ checkpoint folder, so a stopped query restarts where it left off.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from visitlens.functions.timeparse import date_hour_text, parse_action_time
+from visitlens.functions.timeparse import date_hour_text, epoch_seconds, from_epoch_seconds, parse_action_time
 from visitlens.operators.actions import date_range_predicate
 from visitlens.operators.counters import session_counters, session_ratios
 from visitlens.operators.criteria import Criteria
 from visitlens.operators.enrich import profiles
 from visitlens.operators.filters import profile_predicate
+from visitlens.operators.sessions import finish_sessions, merge_partials, session_states
 from visitlens.schemas import (
     FEED_SCHEMA,
     REPORT_COLUMNS,
-    SESSION_COLUMNS,
-    SESSION_SCHEMA,
+    SESSION_STATE_SCHEMA,
 )
 from visitlens.sources.feed import FEED_ROW_COLUMNS, action_rows_from_payload, classify
 from visitlens.sources.sinks import overwrite_partitions, path_exists, read_partitioned
@@ -127,7 +127,8 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def accepted_action_stream(feed: DataFrame) -> DataFrame:
-    """Accepted feed actions, resent copies dropped, with the twelve action columns. The state
+    """Accepted feed actions, resent copies dropped, with the twelve action columns, for queries that
+    go on from a stream. The jobs here store what they have seen in files instead (`new_rows`). The state
     store keeps the SHA-256 of each payload, as the ingest does, not its text."""
     payload_hash = F.unhex(F.sha2("payload", 256)).alias("payload_hash")
     classified = classify(feed).where(F.col("reason").isNull()).select("payload", payload_hash)
@@ -135,47 +136,66 @@ def accepted_action_stream(feed: DataFrame) -> DataFrame:
     return action_rows_from_payload(unique)
 
 
+def accepted_messages(feed: DataFrame) -> DataFrame:
+    """Accepted feed messages as action rows with the SHA-256 of their payload, resent copies included."""
+    payload_hash = F.unhex(F.sha2("payload", 256)).alias("payload_hash")
+    accepted = classify(feed).where(F.col("reason").isNull()).select("payload", payload_hash)
+    return action_rows_from_payload(accepted)
+
+
+def new_rows(rows: DataFrame, keys: list[str], time: str, seen_path: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a micro-batch whose `keys` came in no earlier batch.
+
+    Rows equal in `keys` must be equal in all columns. Each batch's rows are kept in a folder of their
+    own under `seen_path`, so a batch replayed after a stop meets the same earlier ones. Rows that came
+    before can only equal those of the same `time`, a number or text, so files of other times are
+    skipped by their statistics.
+    """
+    folder = seen_path.rstrip("/")
+    rows.distinct().write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    schema = T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])
+    seen = rows.sparkSession.read.schema(schema).parquet(folder)
+    own = seen.where(F.col("batch_id") == batch_id).drop("batch_id")
+    first, last = own.agg(F.min(time), F.max(time)).first()
+    earlier = seen.where((F.col("batch_id") < batch_id) & F.col(time).between(first, last))
+    return own.join(earlier.select(keys), keys, "left_anti")
+
+
 def start_session_rollup(
     feed: DataFrame,
     table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the session table at `table_path` current as feed actions arrive."""
-    actions = accepted_action_stream(feed).withColumn("t", parse_action_time("action_time"))
-    sessions = actions.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.array_sort(F.collect_set(F.nullif(F.col("search_keyword"), F.lit("")))).alias(
-            "search_keywords"
-        ),
-        F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
-        F.timestamp_diff("SECOND", F.min("t"), F.max("t")).cast("long").alias("visit_length"),
-        F.count(F.lit(1)).alias("step_length"),
-        F.min("t").alias("start_time"),
+    """Keep the session table at `table_path` current as feed actions arrive. The messages seen so far
+    are part of the query's progress and lie in its checkpoint folder."""
+    actions = accepted_messages(feed).select(
+        "payload_hash",
+        epoch_seconds(parse_action_time("action_time")).alias("second"),
+        "session_id",
+        "user_id",
+        "search_keyword",
+        "click_category_id",
     )
+    seen_path = f"{checkpoint_path.rstrip('/')}/seen_messages"
 
-    def write_changed(changed: DataFrame, batch_id: int) -> None:
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        added = new_rows(batch, ["payload_hash"], "second", seen_path, batch_id)
+        states = session_states(added.withColumn("t", from_epoch_seconds("second")))
         # A batch replayed after a stop replaces its own rows and no others.
-        changed.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(
-            f"{table_path.rstrip('/')}/batch_id={batch_id}"
-        )
+        states.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (
-        sessions.writeStream.foreachBatch(write_changed)
+        actions.writeStream.foreachBatch(write_changed)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("update")
+        .outputMode("append")
     )
     return run_query(writer, available_now)
 
 
 def read_streamed_sessions(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest row of every session."""
-    schema = T.StructType(SESSION_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    values = [c for c in SESSION_COLUMNS if c != "session_id"]
-    newest = read_partitioned(spark, table_path, schema).groupBy("session_id").agg(
-        F.max_by(F.struct(*values), "batch_id").alias("session")
-    )
-    return newest.select("session_id", "session.*").select(SESSION_COLUMNS)
+    """One row per session over all batches."""
+    return finish_sessions(merge_partials(read_partitioned(spark, table_path, SESSION_STATE_SCHEMA)))
 
 
 def start_hourly_counts(
@@ -214,43 +234,57 @@ def start_session_report(
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep one task's report row current over the feed and a fixed profile table."""
-    actions = accepted_action_stream(feed).where(
-        date_range_predicate(criteria.start_date, criteria.end_date)
-    )
-    c = criteria
-    aggs = [
-        F.min("user_id").alias("user_id"),
-        F.count(F.lit(1)).alias("step_length"),
-        F.timestamp_diff(
-            "SECOND", F.min(parse_action_time("action_time")), F.max(parse_action_time("action_time"))
+    """Keep one task's report row current over the feed and a fixed profile table. The messages seen so
+    far and what each batch adds to its sessions lie in the checkpoint folder."""
+
+    def hit(column: str, wanted: list | None) -> Column:
+        """Whether an action meets a criterion; without the criterion all do."""
+        found = F.col(column).isin(wanted) if wanted else F.lit(wanted is None)
+        return F.coalesce(found, F.lit(False))
+
+    keywords = None if criteria.keywords is None else list(criteria.keywords)
+    categories = None if criteria.category_ids is None else [int(x) for x in criteria.category_ids]
+    actions = (
+        accepted_messages(feed)
+        .where(date_range_predicate(criteria.start_date, criteria.end_date))
+        .select(
+            "payload_hash",
+            epoch_seconds(parse_action_time("action_time")).alias("second"),
+            "session_id",
+            "user_id",
+            hit("search_keyword", keywords).alias("kw_hit"),
+            hit("click_category_id", categories).alias("cat_hit"),
         )
-        .cast("long")
-        .alias("visit_length"),
-    ]
-    keep = profile_predicate(c)
-    if c.keywords is not None:
-        kws = list(c.keywords)
-        hit = F.col("search_keyword").isin(kws) if kws else F.lit(False)
-        aggs.append(F.bool_or(F.coalesce(hit, F.lit(False))).alias("kw_hit"))
-        keep = keep & F.col("kw_hit")
-    if c.category_ids is not None:
-        ids = [int(x) for x in c.category_ids]
-        hit = F.col("click_category_id").isin(ids) if ids else F.lit(False)
-        aggs.append(F.bool_or(F.coalesce(hit, F.lit(False))).alias("cat_hit"))
-        keep = keep & F.col("cat_hit")
-    sessions = actions.groupBy("session_id").agg(*aggs)
+    )
+    keep = profile_predicate(criteria) & F.col("kw_hit") & F.col("cat_hit")
     profile_rows = profiles(users)
+    seen_path = f"{checkpoint_path.rstrip('/')}/seen_messages"
+    sessions_path = f"{checkpoint_path.rstrip('/')}/sessions"
 
-    def write_batch(all_sessions: DataFrame, batch_id: int) -> None:
-        joined = all_sessions.join(profile_rows, "user_id", "inner")
-        kept = joined.where(F.coalesce(keep, F.lit(False)))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        added = new_rows(batch, ["payload_hash"], "second", seen_path, batch_id)
+        same = [F.min("user_id").alias("user_id"), F.bool_or("kw_hit").alias("kw_hit"), F.bool_or("cat_hit").alias("cat_hit")]
+        states = added.groupBy("session_id").agg(
+            *same,
+            F.count(F.lit(1)).alias("step_length"),
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+        )
+        states.write.mode("overwrite").parquet(f"{sessions_path}/batch_id={batch_id}")
+        schema = T.StructType([*states.schema.fields, T.StructField("batch_id", T.LongType())])
+        stored = batch.sparkSession.read.schema(schema).parquet(sessions_path)
+        sessions = stored.where(F.col("batch_id") <= batch_id).groupBy("session_id").agg(
+            *same,
+            F.sum("step_length").alias("step_length"),
+            (F.max("last") - F.min("first")).alias("visit_length"),
+        )
+        kept = sessions.join(profile_rows, "user_id", "inner").where(F.coalesce(keep, F.lit(False)))
         report = session_ratios(session_counters(kept), taskid).select(REPORT_COLUMNS)
         report.write.mode("overwrite").parquet(report_path)
 
     writer = (
-        sessions.writeStream.foreachBatch(write_batch)
+        actions.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("complete")
+        .outputMode("append")
     )
     return run_query(writer, available_now)
