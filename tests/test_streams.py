@@ -6,7 +6,9 @@ from visitlens.schemas import FEED_SCHEMA
 from visitlens.streaming.feed_jobs import (
     feed_file_stream,
     new_rows,
+    read_hourly_counts,
     read_streamed_sessions,
+    start_hourly_counts,
     start_session_rollup,
 )
 
@@ -48,6 +50,12 @@ def test_sessions_grow_over_batches(spark, tmp_path):
     }
 
 
+def test_hours_count_everything_once(spark, tmp_path):
+    run_batches(spark, tmp_path, start_hourly_counts)
+    got = sorted(tuple(r)[1:] for r in read_hourly_counts(spark, f"{tmp_path}/table").collect())
+    assert got == [(2, 1, 2), (3, 2, 2)]
+
+
 def test_a_replayed_batch_finds_the_same_new_rows(spark, tmp_path):
     def new(batch_id, *rows):
         batch = spark.createDataFrame(rows, "key string, second long")

@@ -13,7 +13,8 @@ checkpoint folder, so a stopped query restarts where it left off.
 * `start_session_rollup`: sessions of the accepted, de-duplicated actions (late ones included).
   Each micro-batch stores what it adds to its sessions in a folder of its own, and reading merges
   the batches.
-* `start_hourly_counts`: actions, sessions and users per clock hour of action time.
+* `start_hourly_counts`: actions, sessions and users per clock hour of action time. Each
+  micro-batch stores what it adds to its hours, and reading sums the batches.
 * `start_session_report`: one task's report row, rewritten after every micro-batch.
 """
 
@@ -40,6 +41,8 @@ from visitlens.schemas import (
 from visitlens.sources.feed import FEED_ROW_COLUMNS, action_rows_from_payload, classify
 from visitlens.sources.sinks import overwrite_partitions, path_exists, read_partitioned
 
+_HOURLY_COUNTS = ["actions", "sessions", "users"]
+
 
 def feed_file_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
     """The feed as a stream of Parquet files arriving in `folder`. With None, a micro-batch takes
@@ -202,29 +205,47 @@ def start_hourly_counts(
     feed: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Actions, distinct sessions and distinct users per clock hour of action time, late
-    arrivals included (hours are by action time, not arrival time)."""
-    actions = accepted_action_stream(feed).withColumn(
-        "date_hour", date_hour_text(parse_action_time("action_time"))
-    )
-    hourly = actions.groupBy("date_hour").agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.size(F.collect_set("session_id")).cast("long").alias("sessions"),
-        F.size(F.collect_set("user_id")).cast("long").alias("users"),
+    arrivals included (hours are by action time, not arrival time).
+
+    Everything counted in an hour, be it an action, a session or a user, is counted by the batch that
+    brings it first. What each hour has counted is part of the query's progress and lies in its
+    checkpoint folder.
+    """
+
+    def counted(column: str, value: Column) -> Column:
+        return F.struct(F.lit(column).alias("counts_as"), value.cast("binary").alias("value"))
+
+    kinds = F.array(
+        counted("actions", F.col("payload_hash")),
+        counted("sessions", F.col("session_id")),
+        counted("users", F.col("user_id").cast("string")),
     )
+    date_hour = date_hour_text(parse_action_time("action_time")).alias("date_hour")
+    things = accepted_messages(feed).select(date_hour, F.inline(kinds)).where(F.col("value").isNotNull())
+    seen_path = f"{checkpoint_path.rstrip('/')}/counted"
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        rows.withColumn("actions", F.col("actions").cast("long")).write.mode(
-            "overwrite"
-        ).parquet(table_path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        added = new_rows(batch, batch.columns, "date_hour", seen_path, batch_id)
+        counts = [F.count_if(F.col("counts_as") == c).alias(c) for c in _HOURLY_COUNTS]
+        hourly = added.groupBy("date_hour").agg(*counts)
+        hourly.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (
-        hourly.writeStream.foreachBatch(write_batch)
+        things.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("complete")
+        .outputMode("append")
     )
     return run_query(writer, available_now)
 
 
+def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per clock hour over all batches."""
+    longs = [T.StructField(c, T.LongType()) for c in _HOURLY_COUNTS]
+    schema = T.StructType([T.StructField("date_hour", T.StringType()), *longs])
+    added = read_partitioned(spark, table_path, schema)
+    return added.groupBy("date_hour").agg(*[F.sum(c).alias(c) for c in _HOURLY_COUNTS])
+
+
 def start_session_report(
     feed: DataFrame,
     users: DataFrame,
